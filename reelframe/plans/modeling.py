@@ -195,3 +195,32 @@ def eliminated_features(spark: SparkSession, data_dir: str, keep: int = 3) -> Da
     m = moments(scaled, feats, "y", [0.5] * len(feats))
     ranks = recursive_elimination(m, feats, keep)
     return spark.createDataFrame(sorted(ranks.items()), "feature string, rank int")
+
+
+def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a revenue model, save it, reload it through a new session and score
+    every test film with both; saving over an existing model needs overwrite."""
+    from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+
+    from reelframe.session import new_work_path
+    from reelframe.sources.store import save_model
+
+    def feats(split):
+        cols = ["budget", "popularity"] + (["revenue"] if split == "train" else [])
+        df = films(spark, data_dir, cols, splits=(split,))
+        df = df.withColumns({
+            "x_budget": F.coalesce(log1p_safe(F.col("budget").cast("double")), F.lit(0.0)),
+            "x_popularity": F.coalesce(log1p_safe(F.col("popularity")), F.lit(0.0)),
+        })
+        return VectorAssembler(inputCols=["x_budget", "x_popularity"], outputCol="features").transform(df)
+
+    train = feats("train").withColumn("y", target_transform(F.col("revenue")))
+    model = LinearRegression(featuresCol="features", labelCol="y", solver="normal").fit(train)
+    path = new_work_path(spark, "model-store")
+    save_model(model, path)
+    fresh = spark.newSession()
+    loaded = LinearRegressionModel.read().session(fresh).load(path)
+    test = feats("test")
+    fitted = model.transform(test).select("id", F.col("prediction").alias("pred_fitted"))
+    again = loaded.transform(test).select("id", F.col("prediction").alias("pred_loaded"))
+    return fitted.join(again, on="id")

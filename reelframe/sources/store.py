@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.session import new_work_path
+from reelframe.sources.csv import write_csv
 
 TRIAL_SCHEMA = "model string, trial int, params map<string,string>, fold int, loss double"
 
@@ -82,8 +83,7 @@ def write_predictions_csv(df: DataFrame, path: str, id_col: str = "id", value_co
     file back gives the same values. The output column name is a parameter.
     """
     out = df.select(F.col(id_col).cast("long").alias("id"), F.col(value_col).cast("double").alias(name))
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    return write_csv(out, path, single_file=True)
 
 
 def read_predictions_csv(spark: SparkSession, path: str, name: str = "revenue") -> DataFrame:
