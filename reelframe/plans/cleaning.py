@@ -121,3 +121,44 @@ def film_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in TEXT_COLUMNS:
         cols += [text_length(F.col(c)).alias(f"len_{c}"), word_count(F.col(c)).alias(f"words_{c}")]
     return distinct_films(df.select("id", "split", *cols))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above.
+_FILMS_SQL = """
+WITH films AS (
+    SELECT DISTINCT ON (id) *, 'train' AS split FROM film_train
+    UNION ALL BY NAME
+    SELECT DISTINCT ON (id) *, 'test' AS split FROM film_test
+)
+"""
+
+FILM_MEANS_FILLED_SQL = _FILMS_SQL + """
+SELECT id, split,
+       coalesce(budget::DOUBLE, avg(budget::DOUBLE) OVER ()) AS budget,
+       coalesce(popularity, avg(popularity) OVER ()) AS popularity,
+       coalesce(runtime, avg(runtime) OVER ()) AS runtime
+FROM films
+"""
+
+FILM_PRESENCE_FLAGS_SQL = _FILMS_SQL + """
+SELECT id, split,
+       (belongs_to_collection IS NOT NULL)::INT AS belongs_to_collection,
+       (homepage IS NOT NULL)::INT AS homepage,
+       (imdb_id IS NOT NULL)::INT AS imdb_id,
+       (poster_path IS NOT NULL)::INT AS poster_path,
+       (status IS NOT NULL)::INT AS status
+FROM films
+"""
+
+FILM_LABEL_TRANSFORM_SQL = """
+SELECT id, ln(1 + revenue::DOUBLE) AS label, exp(ln(1 + revenue::DOUBLE)) - 1 AS restored
+FROM (SELECT DISTINCT ON (id) id, revenue FROM film_train)
+"""
+
+FILM_TEXT_LENGTHS_SQL = _FILMS_SQL + """
+SELECT id, split,
+""" + ",\n".join(
+    f"coalesce(length({c}), 0)::INT AS len_{c}, "
+    f"(CASE WHEN {c} IS NULL OR {c} = '' THEN 0 ELSE len(string_split({c}, ' ')) END)::INT AS words_{c}"
+    for c in TEXT_COLUMNS
+) + "\nFROM films"

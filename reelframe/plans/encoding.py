@@ -43,3 +43,18 @@ def overview_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of 1- and 2-grams of training overviews, df >= 5."""
     docs = films(spark, data_dir, ["overview"], splits=("train",))
     return tfidf_weights(docs, "overview", min_df=5).select("id", "term", "weight")
+
+
+# Reference SQL (DuckDB, tables as views by name) for the scaling job.
+SCALED_AMOUNTS_SQL = """
+WITH films AS (
+    SELECT DISTINCT ON (id) id, budget::DOUBLE AS budget, popularity, runtime, 'train' AS split FROM film_train
+    UNION ALL
+    SELECT DISTINCT ON (id) id, budget::DOUBLE, popularity, runtime, 'test' FROM film_test
+)
+SELECT id, split,
+""" + ",\n".join(
+    f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END "
+    f"ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}"
+    for c in ("budget", "popularity", "runtime")
+) + "\nFROM films"

@@ -64,3 +64,12 @@ def log_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     df = films(spark, data_dir, ["revenue"], splits=("train",))
     y = df.select(target_transform(F.col("revenue")).alias("y"))
     return approx_quantiles(y, "y", [i / 10 for i in range(1, 10)])
+
+
+# Reference SQL (DuckDB, tables as views by name) for the job above.
+REVENUE_BY_LANGUAGE_SQL = """
+SELECT original_language, count(*) AS films, avg(revenue::DOUBLE) AS mean_revenue,
+       avg(ln(1 + revenue::DOUBLE)) AS mean_log_revenue
+FROM (SELECT DISTINCT ON (id) id, original_language, revenue FROM film_train)
+GROUP BY original_language
+"""

@@ -69,3 +69,48 @@ def film_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count per film column over the distinct films of both splits."""
     df = films(spark, data_dir, FEATURE_COLUMNS, dedupe=False)
     return null_profile(df, FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above.
+_FILMS_SQL = """
+WITH films AS (
+    SELECT DISTINCT ON (id) *, 'train' AS split FROM film_train
+    UNION ALL BY NAME
+    SELECT DISTINCT ON (id) *, 'test' AS split FROM film_test
+)
+"""
+
+FILMS_WITH_EXTRAS_SQL = _FILMS_SQL + """
+SELECT f.id, f.split, f.imdb_id, e.popularity2, e.rating, e.totalVotes
+FROM films f LEFT JOIN film_extras e ON f.imdb_id = e.imdb_id
+"""
+
+SIDE_JOIN_REPORT_SQL = _FILMS_SQL + """,
+side AS (
+    SELECT imdb_id, sum(n) AS k, count(*) AS variants
+    FROM (SELECT imdb_id, popularity2, rating, totalVotes, count(*) AS n
+          FROM film_extras GROUP BY ALL)
+    GROUP BY imdb_id
+)
+SELECT split, count(*) AS films,
+       count(*) FILTER (WHERE coalesce(k, 0) > 0) AS matched,
+       count(*) FILTER (WHERE coalesce(k, 0) = 0) AS unmatched,
+       count(*) FILTER (WHERE coalesce(k, 0) >= 2) AS multiplied,
+       count(*) FILTER (WHERE variants > 1) AS conflicting,
+       sum(greatest(coalesce(k, 0), 1))::BIGINT AS joined_rows
+FROM films f LEFT JOIN side s USING (imdb_id)
+GROUP BY split
+"""
+
+FILM_NULL_PROFILE_SQL = _FILMS_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, count(*) AS films FROM films"
+    for c in FEATURE_COLUMNS
+)
+
+PATCHED_FILMS_SQL = _FILMS_SQL + """,
+patches AS (SELECT DISTINCT id, column_name, value FROM cell_patches)
+SELECT f.id, f.split,
+""" + ",\n".join(
+    f"coalesce((SELECT p.value FROM patches p WHERE p.id = f.id AND p.column_name = '{c}'), f.{c}) AS {c}"
+    for c in PATCHED_COLUMNS
+) + "\nFROM films f"
