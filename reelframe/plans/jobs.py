@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators.clean import inverse_target
+from reelframe.operators.search import params_from_text, run_search
+from reelframe.operators.splits import fold_of
+from reelframe.plans.modeling import SEED
 from reelframe.plans.recipes import film_feature_table
+from reelframe.session import shared_dir
+from reelframe.sources.store import best_trials, read_predictions_csv, save_model, write_predictions_csv
 
 # The L1 penalty of the entry job: the smallest value of the search grid.
 ENTRY_ALPHA = 0.01
@@ -42,3 +49,42 @@ def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     model = lasso_estimator(ENTRY_ALPHA).fit(train)
     test = data.where(F.col("split") == "test")
     return model.transform(test).select("id", inverse_target(F.col("prediction")).alias("revenue"))
+
+
+# The L1 search space: 12 log-spaced penalties, intercept, normalisation.
+LASSO_SPACE = {
+    "alpha": ("log_grid", 1e-2, 1e3, 12),
+    "fit_intercept": ("choice", [True, False]),
+    "normalize": ("choice", [True, False]),
+}
+
+
+def search_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A stable trial-table path per search and input, so a restarted search
+    finds the trials an earlier run stored."""
+    key = hashlib.md5(data_dir.encode()).hexdigest()[:10]
+    return f"{shared_dir(spark)}/searches/{name}-{key}"
+
+
+def tune_lasso_revenue(spark: SparkSession, data_dir: str, trials: int = 8, k: int = 10,
+                       path: str | None = None) -> DataFrame:
+    """Search L1 settings by k-fold CV loss on the default recipe's features,
+    resuming from stored trials; refit the winner on all training films, save
+    it, and write test predictions as CSV with header id,revenue."""
+    table, _ = film_feature_table(spark, data_dir, "log")
+    data = assemble(table).select("id", "split", "label", "features")
+    data = data.withColumn("fold", fold_of(F.col("id"), k, SEED)).cache()
+    train = data.where(F.col("split") == "train")
+    path = path or search_path(spark, "lasso", data_dir)
+
+    def make(p):
+        return lasso_estimator(p["alpha"], p["fit_intercept"], p["normalize"])
+    stored = run_search(spark, train, "lasso", make, LASSO_SPACE, trials, list(range(k)), path, SEED)
+    best = best_trials(stored).first()
+    params = params_from_text(best["params"])
+    model = make(params).fit(train)
+    save_model(model, f"{path}-model", overwrite=True)
+    preds = model.transform(data.where(F.col("split") == "test")).select(
+        "id", inverse_target(F.col("prediction")).alias("revenue"))
+    out = write_predictions_csv(preds, f"{path}-predictions")
+    return read_predictions_csv(spark, out)
