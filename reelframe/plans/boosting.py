@@ -158,7 +158,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = BASE_FEATURES + ["x_noise"]
     df = df.withColumn("x_noise", seeded_uniform(F.col("id"), SEED, "noise")).withColumn("label", F.col("y"))
     df = df.select("id", "label", *feats).cache()
-    model = regularized_booster(REGULARIZED_SETTINGS, SEED).fit(assembled(df, feats))
+    # No row sampling, so the fit and the importances do not depend on partitioning.
+    model = regularized_booster(dict(REGULARIZED_SETTINGS, subsample=1.0), SEED).fit(assembled(df, feats))
     return permutation_importance_table(model, df, feats)
 
 
