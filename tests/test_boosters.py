@@ -43,3 +43,10 @@ def test_tfidf_matches_a_direct_computation(spark, sf01):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9)
+
+
+def test_network_beats_the_mean_on_the_holdout(spark, sf01):
+    from reelframe.plans import network
+
+    rmse, base = _mean_rmse(spark, sf01, network.mlp_holdout(spark, sf01))
+    assert rmse < base
