@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelframe.functions.lists import LIST_FIELDS, TOP_K, parse_records
 from reelframe.operators.lists import (
     collect_vocabulary,
-    distinct_tokens,
     indicators_long,
+    distinct_tokens,
     list_parse_report,
     list_token_records,
     list_sizes,
@@ -70,21 +70,21 @@ def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """0/1 indicators for the top-k tokens of each capped list column."""
+    """0/1 indicators for the top-k tokens of each capped list column, all
+    generated from one pass over the parsed token sets."""
     capped = {c: LIST_FIELDS[c] for c in TOP_K}
     df = films(spark, data_dir, list(capped), dedupe=False)
     top = top_k_vocabulary(vocabulary(list_tokens_long(df, capped)), TOP_K)
     kept = sorted((r["column_name"], r["token"]) for r in top.select("column_name", "token").collect())
     sets = _token_sets(df, capped)
-    parts = []
-    for column in capped:
-        feats = [(f"{column}={t}", t) for c, t in kept if c == column]
-        if feats:
-            parts.append(indicators_long(sets.select("id", column), column, feats))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[
+        F.struct(
+            F.lit(f"{c}={t}").alias("feature"),
+            F.array_contains(F.coalesce(F.col(c), F.array().cast("array<string>")), F.lit(t)).cast("int").alias("value"),
+        )
+        for c, t in kept
+    ])
+    return sets.select("id", F.explode(cells).alias("c")).select("id", "c.feature", "c.value")
 
 
 def film_list_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

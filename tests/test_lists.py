@@ -90,3 +90,24 @@ def test_parse_report_balances(spark, odd):
     for r in lists.film_list_parse_failures(spark, odd).collect():
         assert r.parsed + r.failed == r.cells
         assert r.empty <= r.parsed
+
+
+def test_top_k_indicators_match_a_direct_count(spark, odd):
+    from collections import Counter
+
+    from reelframe.functions.lists import TOP_K
+
+    films = {}
+    for t in ("film_train", "film_test"):
+        for r in pq.read_table(f"{odd}/{t}.parquet").to_pylist():
+            films.setdefault(r["id"], r)
+    want = {}
+    for c, k in TOP_K.items():
+        f = LIST_FIELDS[c]
+        cells = {i: [t for t in (_python_tokens(r[c], f) or []) if t is not None] for i, r in films.items()}
+        counts = Counter(t for ts in cells.values() for t in ts)
+        for t, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]:
+            for i, ts in cells.items():
+                want[(i, f"{c}={t}")] = int(t in ts)
+    got = {(r.id, r.feature): r.value for r in lists.top_k_indicators(spark, odd).collect()}
+    assert got == want
