@@ -16,11 +16,10 @@ from reelframe.operators.lists import MAX_DENSE_VOCABULARY
 
 def fit_levels(df: DataFrame, col: str, limit: int = MAX_DENSE_VOCABULARY) -> list[str]:
     """Distinct non-null values of a category column in code-point order."""
-    levels = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n = levels.count()
-    if n > limit:
-        raise ValueError(f"{col} has {n} levels, above the dense bound {limit}")
-    return sorted(r[0] for r in levels.collect())
+    levels = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(levels) > limit:
+        raise ValueError(f"{col} has more than {limit} levels, the dense bound")
+    return sorted(r[0] for r in levels)
 
 
 def one_hot_long(df: DataFrame, col: str, levels: list[str], keep: list[str] | None = None) -> DataFrame:

@@ -76,10 +76,10 @@ def top_k_vocabulary(vocab: DataFrame, k: dict[str, int]) -> DataFrame:
 
 def collect_vocabulary(vocab: DataFrame, column: str = "feature", limit: int = MAX_DENSE_VOCABULARY) -> list[str]:
     """Bring a fitted vocabulary to the driver, sorted, after checking its size."""
-    n = vocab.count()
-    if n > limit:
-        raise ValueError(f"vocabulary of {n} entries exceeds the dense bound {limit}; use a sparse encoding")
-    return sorted(r[0] for r in vocab.select(column).collect())
+    rows = vocab.select(column).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"vocabulary exceeds the dense bound {limit}; use a sparse encoding")
+    return sorted(r[0] for r in rows)
 
 
 def indicators_long(df: DataFrame, tokens_col: str, features: list[tuple[str, str]], keep: list[str] | None = None) -> DataFrame:

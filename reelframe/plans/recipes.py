@@ -212,9 +212,9 @@ def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple
     kept_df = counts.where(F.col("column_name").isin(full)).select("column_name", "token")
     if capped:
         kept_df = kept_df.unionByName(top_k_vocabulary(counts, capped).select("column_name", "token"))
-    if kept_df.count() > MAX_DENSE_VOCABULARY:
+    kept = kept_df.limit(MAX_DENSE_VOCABULARY + 1).collect()
+    if len(kept) > MAX_DENSE_VOCABULARY:
         raise ValueError(f"indicator features exceed the dense bound {MAX_DENSE_VOCABULARY}")
-    kept = kept_df.collect()
     for c in lists:
         state.vocab[c] = sorted(r["token"] for r in kept if r["column_name"] == c)
     levels = prepared.select("original_language").where(F.col("original_language").isNotNull()).distinct()
