@@ -177,7 +177,12 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> D
     oof, report = oof_predict(data, est, list(range(k)))
     for r in report:
         log.info("fold %(fold)s train_rmse=%(train_rmse).4f valid_rmse=%(valid_rmse).4f", r)
-    return write_stack(oof, new_work_path(spark, "oof-linear"))
+    base = new_work_path(spark, "oof-linear")
+    spark.createDataFrame(
+        [(r["fold"], r["train_rmse"], r["valid_rmse"]) for r in report],
+        "fold int, train_rmse double, valid_rmse double",
+    ).write.mode("overwrite").parquet(f"{base}/fold_errors")
+    return write_stack(oof, f"{base}/predictions")
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
