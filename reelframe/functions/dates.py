@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Two-digit years up to this value are 20YY, later ones 19YY.
 CENTURY_PIVOT = 19
 
-_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-_YEAR_FIRST = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+_SHORT = r"^(\d{1,2})/(\d{1,2})/(\d{2})\z"
+_YEAR_FIRST = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 
 
 def _ymd_to_date(year: Column, month: Column, day: Column) -> Column:

@@ -27,8 +27,14 @@ _BARE_WORDS = (
 _HEX_ESCAPE = r"""\G((?:[^\\]++|\\[^x])*+)\\x"""
 # Python's \U0000NNNN escape for a code point in the basic plane becomes \uNNNN.
 _WIDE_ESCAPE = r"""\G((?:[^\\]++|\\[^U]|\\U(?!0000))*+)\\U0000"""
-# A list literal: brackets at both ends, nothing after the closing one.
-_LIST_SHAPE = r"""^[ \t]*\[[\s\S]*\][ \t\r\n]*$"""
+# A list of dicts and nothing else. Outside quoted strings only Python's own
+# words may stand; a comma may follow the last record.
+_STRING = r"""'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+\""""
+_RECORD = r"\{(?:[^'\"{}A-Za-z]++|None|True|False|(?<=[0-9.])[eE](?=[-+0-9])|" + _STRING + r")*+\}\s*+"
+_LIST_SHAPE = r"\A[ \t]*+\[\s*+(?:" + _RECORD + r"(?:,\s*+" + _RECORD + r")*+,?+\s*+)?+\]\s*+\z"
+_LAST_COMMA = r",\s*\]\s*\z"
+# Escapes of code points beyond the basic plane, which JSON has no short form for.
+_FAR_ESCAPE = r"\\U(?=00(?:0[1-9a-f]|10)[0-9a-f]{4})"
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -42,7 +48,11 @@ def python_list_to_json(text: Column) -> Column:
     out = F.regexp_replace(text, _BARE_WORDS, "$1null")
     out = F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00")
     out = F.regexp_replace(out, _WIDE_ESCAPE, "$1\\\\u")
-    return out
+    out = F.regexp_replace(out, _LAST_COMMA, "]")
+    parts = F.split(out, _FAR_ESCAPE)
+    letter = lambda p: F.concat(F.decode(F.unhex(F.substring(p, 1, 8)), "UTF-32"), F.substr(p, F.lit(9)))
+    spelled = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), letter), ""))
+    return F.when(out.contains("\\U"), spelled).otherwise(out)
 
 
 def parse_records(text: Column, fields: list[str] | tuple[str, ...]) -> Column:

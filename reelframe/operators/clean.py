@@ -69,7 +69,7 @@ def clamped_ln_size(text: Column, field: str) -> Column:
     """ln of a list cell's record count clamped to at least 1; null when the
     cell is missing or not a valid list."""
     size = list_size(parse_records(text, [field]))
-    return ln_positive(F.greatest(size, F.lit(1)).cast("double"))
+    return F.when(size.isNotNull(), ln_positive(F.greatest(size, F.lit(1)).cast("double")))
 
 
 def log_transform(df: DataFrame, spec: dict[str, str]) -> DataFrame:

@@ -1,9 +1,8 @@
 """Encoding operators: category indicators, min-max scaling, gapless feature
 indexes and TF-IDF weights.
 
-Fitted state (levels, ranges) is small and reaches the driver after a size
-check; the transforms are projections or generators, never joins against
-the fitted table.
+The transforms are projections or generators over the fitted ranges and
+levels.
 """
 
 from __future__ import annotations
@@ -11,32 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelframe.operators.lists import MAX_DENSE_VOCABULARY
 
-
-def fit_levels(df: DataFrame, col: str, limit: int = MAX_DENSE_VOCABULARY) -> list[str]:
-    """Distinct non-null values of a category column in code-point order."""
-    levels = df.select(col).where(F.col(col).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(levels) > limit:
-        raise ValueError(f"{col} has more than {limit} levels, the dense bound")
-    return sorted(r[0] for r in levels)
-
-
-def one_hot_long(df: DataFrame, col: str, levels: list[str], keep: list[str] | None = None) -> DataFrame:
+def one_hot_long(df: DataFrame, col: str, keep: list[str] | None = None) -> DataFrame:
     """``(id, feature, feature_index, value)`` with ``feature = col=level``,
     indexed in code-point order of the names; no level is dropped and a null
-    category is 0 everywhere."""
+    category is 0 everywhere. The levels are those of ``df``; they travel as
+    one row, whatever their number."""
     keep = keep or []
-    names = sorted((f"{col}={lv}", lv) for lv in levels)
-    cells = F.array(*[
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(i).alias("feature_index"),
-            F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)).alias("value"),
-        )
-        for i, (name, lv) in enumerate(names)
-    ])
-    return df.select("id", *keep, F.explode(cells).alias("c")).select("id", *keep, "c.*")
+    levels = df.agg(F.array_sort(F.collect_set(col)).alias("__all"))
+    cells = F.transform("__all", lambda level, i: F.struct(
+        F.concat(F.lit(f"{col}="), level).alias("feature"), i.alias("feature_index"),
+        F.coalesce((F.col(col) == level).cast("int"), F.lit(0)).alias("value")))
+    return df.join(F.broadcast(levels)).select("id", *keep, F.explode(cells).alias("c")).select("id", *keep, "c.*")
 
 
 def fit_ranges(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:

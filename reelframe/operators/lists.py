@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.lists import list_size, parse_records, record_tokens
 
-# Vocabularies are collected to the driver only to build indicator columns.
-# Beyond this many tokens the dense long form is the wrong tool: use a sparse
-# vector (CountVectorizer) instead, or raise the bound knowingly.
-MAX_DENSE_VOCABULARY = 50_000
-
-
 def list_token_records(pairs: dict[str, str]) -> Column:
     """An array of ``(column_name, position, token)`` over all list columns of a
     row; a missing cell contributes nothing, a record without a token keeps its
@@ -70,31 +64,24 @@ def top_k_vocabulary(vocab: DataFrame, k: dict[str, int]) -> DataFrame:
     )
     w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("token"))
     limit = F.create_map(*[x for c, v in k.items() for x in (F.lit(c), F.lit(v))])
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    # The plain bound first: it lets each task keep only that many rows per column before the shuffle.
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max(k.values(), default=0))
     return ranked.where(F.col("rank") <= F.element_at(limit, F.col("column_name")))
 
 
-def collect_vocabulary(vocab: DataFrame, column: str = "feature", limit: int = MAX_DENSE_VOCABULARY) -> list[str]:
-    """Bring a fitted vocabulary to the driver, sorted, after checking its size."""
-    rows = vocab.select(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary exceeds the dense bound {limit}; use a sparse encoding")
-    return sorted(r[0] for r in rows)
-
+def indicators_long(df: DataFrame, tokens_col: str, vocab: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Long-form 0/1 indicators ``(id, feature, value)``: for every film and every
+    ``token`` of ``vocab``, whether ``tokens_col`` holds it.
 
-def indicators_long(df: DataFrame, tokens_col: str, features: list[tuple[str, str]], keep: list[str] | None = None) -> DataFrame:
-    """Long-form 0/1 indicators ``(id, feature, value)``: for each
-    ``(feature, token)`` the value is 1 when ``tokens_col`` holds the token.
-
-    A generator over a fixed list, never a join against the vocabulary.
+    The vocabulary travels as one row that holds them all, so its size is
+    limited by memory only and it never passes through the driver.
     """
     keep = keep or []
     held = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.array_contains(held, F.lit(tok)).cast("int").alias("value"))
-        for name, tok in features
-    ])
-    return df.select("id", *keep, F.explode(cells).alias("c")).select("id", *keep, "c.feature", "c.value")
+    whole = vocab.agg(F.array_sort(F.collect_set("token")).alias("__all"))
+    cells = F.transform("__all", lambda t: F.struct(
+        F.concat(F.lit(f"{tokens_col}="), t).alias("feature"), F.array_contains(held, t).cast("int").alias("value")))
+    return df.join(F.broadcast(whole)).select("id", *keep, F.explode(cells).alias("c")).select("id", *keep, "c.feature", "c.value")
 
 
 def list_sizes(df: DataFrame, pairs: dict[str, str]) -> DataFrame:

@@ -27,8 +27,7 @@ class NetworkSettings:
     learning_rate: float = 1e-3
     patience: int = 6
     max_rounds: int = 200
-    local_steps: int = 8
-    batch: int = 128
+    batch: int = 16
     seed: int = 42
 
     def check(self) -> None:
@@ -61,12 +60,12 @@ def forward(ws: list[np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 def _local_train(ws, x, y, s: NetworkSettings, rng) -> list[np.ndarray]:
-    """A few mini-batch Adam steps with dropout on one partition's rows."""
+    """Mini-batch Adam steps with dropout, one for every batch of the rows given."""
     ws = [w.copy() for w in ws]
     m = [np.zeros_like(w) for w in ws]
     v = [np.zeros_like(w) for w in ws]
-    for step in range(1, s.local_steps + 1):
-        idx = rng.choice(len(y), size=min(s.batch, len(y)), replace=False)
+    parts = np.array_split(rng.permutation(len(y)), -(-len(y) // s.batch))
+    for step, idx in enumerate(parts, 1):
         xb, yb = x[idx], y[idx]
         acts, masks, h = [xb], [], xb
         for i in range(0, len(ws) - 2, 2):
@@ -107,34 +106,36 @@ def train_network(df: DataFrame, features: str, label: str, part: str, s: Networ
         bc = spark.sparkContext.broadcast(ws)
 
         def run(batches, rnd=rnd, bc=bc):
-            frames = list(batches)
-            pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["x", "y", "part"])
-            w0 = bc.value
-            fit, val = pdf[pdf.part == "fit"], pdf[pdf.part == "valid"]
-            sse = 0.0
-            if len(val):
-                xv = np.stack(val.x.to_numpy())
-                sse = float(np.sum((forward(w0, xv) - val.y.to_numpy()) ** 2))
-            if len(fit):
-                rng = np.random.default_rng([s.seed, rnd, TaskContext.get().partitionId()])
-                new = _local_train(w0, np.stack(fit.x.to_numpy()), fit.y.to_numpy(), s, rng)
-                flat = np.concatenate([w.ravel() for w in new]).tolist()
-            else:
-                flat = []
-            yield pd.DataFrame({"n": [len(fit)], "w": [flat], "sse": [sse], "nv": [len(val)]})
-
-        parts = data.mapInPandas(run, "n long, w array<double>, sse double, nv long").collect()
+            # Batches stream through; every fitting row is used once a round.
+            w0 = ws_now = bc.value
+            n, sse, nv = 0, 0.0, 0
+            rng = np.random.default_rng([s.seed, rnd, TaskContext.get().partitionId()])
+            for pdf in batches:
+                fit, val = pdf[pdf.part == "fit"], pdf[pdf.part == "valid"]
+                if len(val):
+                    sse += float(np.sum((forward(w0, np.stack(val.x.to_numpy())) - val.y.to_numpy()) ** 2))
+                    nv += len(val)
+                if len(fit):
+                    ws_now = _local_train(ws_now, np.stack(fit.x.to_numpy()), fit.y.to_numpy(), s, rng)
+                    n += len(fit)
+            flat = np.concatenate([w.ravel() for w in ws_now]) * n
+            yield pd.DataFrame({"i": np.arange(-3, len(flat)), "v": np.concatenate([[n, sse, nv], flat])})
+
+        # Weights are summed on the executors: one number per weight comes back.
+        rows = data.mapInPandas(run, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+        sums = np.zeros(len(rows))
+        for r in rows:
+            sums[r.i + 3] = r.v
         bc.unpersist()
-        nv = sum(p.nv for p in parts)
-        err = np.sqrt(sum(p.sse for p in parts) / nv) if nv else 0.0
+        total, sse, nv = sums[:3]
+        err = np.sqrt(sse / nv) if nv else 0.0
         if err < best_err:
             best, best_err, waited = ws, err, 0
         else:
             waited += 1
             if waited >= s.patience:
                 break
-        total = sum(p.n for p in parts if p.n)
-        avg = sum(np.array(p.w) * p.n for p in parts if p.n) / total
+        avg = sums[3:] / total
         ws, pos = [], 0
         for shp in shapes:
             size = int(np.prod(shp))

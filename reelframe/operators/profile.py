@@ -35,13 +35,13 @@ def _domain_ok(transform: str, lo):
 def skew_profile(long: DataFrame, transforms: list[str] | None = None) -> DataFrame:
     """Adjusted sample skewness per ``column_name`` and transform.
 
-    ``long`` holds ``(column_name, x)``; nulls are skipped. The adjusted form is
+    ``long`` holds ``(column_name, x)``; nulls are skipped, and a column without
+    values keeps its rows. The adjusted form is
     sqrt(n(n-1))/(n-2) times the population skewness; it is null when n < 3,
     when the variance is 0, or when any value lies outside the transform's
     domain (a value <= 0 for ln, log2, log10; <= -1 for log1p).
     """
     transforms = transforms or list(TRANSFORMS)
-    values = long.where(F.col("x").isNotNull())
     aggs = [F.min("x").alias("lo")]
     for t in transforms:
         tx = TRANSFORMS[t](F.col("x"))
@@ -50,7 +50,7 @@ def skew_profile(long: DataFrame, transforms: list[str] | None = None) -> DataFr
             F.skewness(tx).alias(f"{t}__g1"),
             F.var_pop(tx).alias(f"{t}__m2"),
         ]
-    stats = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), *aggs)
+    stats = long.groupBy("column_name").agg(F.count("x").alias("n"), *aggs)
     rows = []
     for t in transforms:
         n = F.col("n")

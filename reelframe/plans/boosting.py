@@ -111,12 +111,10 @@ def best_of_restarts(spark: SparkSession, data_dir: str, restarts: int = 10, rel
     return spark.createDataFrame(out, "restart int, seed long, valid_rmse double, chosen int")
 
 
-def permuted_variants(df: DataFrame, features: list[str], repeats: int, seed: int, bucket_rows: int = 10_000) -> DataFrame:
+def permuted_variants(df: DataFrame, features: list[str], repeats: int, seed: int, buckets: int = 64) -> DataFrame:
     """Every (feature, repeat) variant of ``df`` with that feature's values
-    shuffled across rows. Rows are shuffled inside seeded hash buckets of about
-    ``bucket_rows`` rows, so no global sort or single task holds all rows."""
-    n = df.count()
-    buckets = max(1, n // bucket_rows)
+    shuffled across rows. Rows are shuffled inside ``buckets`` random groups, the
+    same number at any size, so no single task holds all rows."""
     base = df.withColumn("__b", F.floor(seeded_uniform(F.col("id"), seed, "bucket") * buckets))
     variants = []
     for f in features:

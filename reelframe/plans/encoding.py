@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.lists import parse_records, record_tokens
-from reelframe.operators.encode import fit_levels, gapless_index, min_max_scale, one_hot_long, tfidf_weights
+from reelframe.operators.encode import gapless_index, min_max_scale, one_hot_long, tfidf_weights
 from reelframe.sources.films import films
 
 
 def language_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """``original_language=<level>`` indicators with sorted names, none dropped."""
     df = films(spark, data_dir, ["original_language"])
-    levels = fit_levels(df, "original_language")
-    return one_hot_long(df, "original_language", levels)
+    return one_hot_long(df, "original_language")
 
 
 def scaled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

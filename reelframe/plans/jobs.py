@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators.clean import inverse_target
-from reelframe.operators.search import params_from_text, run_search
+from reelframe.operators.search import fold_mse, parallel_map, params_from_text, run_search
 from reelframe.operators.splits import fold_of
 from reelframe.plans.modeling import SEED
 from reelframe.plans.recipes import film_feature_table
 from reelframe.session import shared_dir
 from reelframe.sources.store import best_trials, read_predictions_csv, save_model, write_predictions_csv
 
-# The L1 penalty of the entry job: the smallest value of the search grid.
-ENTRY_ALPHA = 0.01
+# L1 penalties that the entry job chooses from by cross-validation.
+ENTRY_ALPHAS = (0.01, 0.03, 0.06, 0.12)
 
 
 def assemble(df: DataFrame, out: str = "features") -> DataFrame:
@@ -38,15 +38,27 @@ def lasso_estimator(alpha: float, fit_intercept: bool = True, normalize: bool =
     )
 
 
+def choose_alpha(train: DataFrame, alphas: tuple[float, ...] = ENTRY_ALPHAS, k: int = 5) -> float:
+    """The penalty with the least squared error over k seeded folds; a tie goes to the larger one."""
+    folded = train.withColumn("fold", fold_of(F.col("id"), k, SEED)).cache()
+    pairs = [(a, f) for a in alphas for f in range(k)]
+    errors = parallel_map(lambda p: fold_mse(lasso_estimator(p[0]), folded, p[1]), pairs, workers=8)
+    folded.unpersist()
+    total = {a: sum(e for (b, _), e in zip(pairs, errors) if b == a and e is not None) for a in alphas}
+    return min(alphas, key=lambda a: (total[a], -a))
+
+
 def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every unlabelled film: the default recipe's features (side
     ratings joined, fitted over both splits, scaled to [0, 1]), an L1 model on
     ln(1 + revenue) fitted on the training films, exp(pred) - 1 on the test
-    films. Unparsable list cells are counted by the recipe's parse report."""
-    table, state = film_feature_table(spark, data_dir, "log")
+    films. The penalty is chosen by cross-validation on the training films.
+    List cells that are no valid list count as empty; the recipe's state says
+    how many there were."""
+    table, _ = film_feature_table(spark, data_dir, "log")
     data = assemble(table).select("id", "split", "label", "features")
     train = data.where(F.col("split") == "train")
-    model = lasso_estimator(ENTRY_ALPHA).fit(train)
+    model = lasso_estimator(choose_alpha(train)).fit(train)
     test = data.where(F.col("split") == "test")
     return model.transform(test).select("id", inverse_target(F.col("prediction")).alias("revenue"))
 

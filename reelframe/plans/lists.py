@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.lists import LIST_FIELDS, TOP_K, parse_records
 from reelframe.operators.lists import (
-    collect_vocabulary,
     indicators_long,
     distinct_tokens,
     list_parse_report,
@@ -64,9 +63,7 @@ def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = {"genres": LIST_FIELDS["genres"]}
     df = films(spark, data_dir, ["genres"], dedupe=False)
     vocab = vocabulary(list_tokens_long(df, pairs))
-    tokens = collect_vocabulary(vocab, "token")
-    sets = _token_sets(df, pairs)
-    return indicators_long(sets, "genres", [(f"genres={t}", t) for t in tokens])
+    return indicators_long(_token_sets(df, pairs), "genres", vocab)
 
 
 def top_k_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +95,10 @@ def vocabulary_width(spark: SparkSession, data_dir: str) -> DataFrame:
     HyperLogLog sketches, to size a full multi-hot matrix before building it."""
     df = films(spark, data_dir, list(LIST_FIELDS), dedupe=False)
     tokens = df.select(F.explode(list_token_records(LIST_FIELDS)).alias("t")).select("t.*")
-    est = tokens.groupBy("column_name").agg(
+    counted = tokens.groupBy("column_name").agg(
         F.approx_count_distinct("token", rsd=0.01).alias("tokens_estimate")
     )
+    columns = spark.createDataFrame([(c,) for c in LIST_FIELDS], "column_name string")
+    est = columns.join(counted, "column_name", "left").fillna(0, ["tokens_estimate"])
     # Seven aggregated rows, one per column: the total is a window over them.
     return est.withColumn("width_estimate", F.sum("tokens_estimate").over(Window.partitionBy()))

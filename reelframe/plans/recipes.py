@@ -21,6 +21,7 @@ Presets:
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ from reelframe.functions.lists import LIST_FIELDS, TOP_K, parse_records, record_
 from reelframe.functions.numeric import TRANSFORMS, log1p_safe, ln_positive
 from reelframe.functions.text import text_length, word_count
 from reelframe.operators.clean import fit_modes, target_transform
-from reelframe.operators.lists import MAX_DENSE_VOCABULARY, top_k_vocabulary
+from reelframe.operators.lists import top_k_vocabulary
 from reelframe.operators.profile import choose_transform, skew_profile
 from reelframe.sources.films import (
     FEATURE_COLUMNS,
@@ -63,14 +64,14 @@ class RecipeState:
 
     preset: str
     modes: dict = field(default_factory=dict)
-    vocab: dict = field(default_factory=dict)       # column -> sorted tokens
-    languages: list = field(default_factory=list)
-    years: list = field(default_factory=list)
+    # Feature groups and their sorted values, each with whether it differs between films.
+    vocab: dict[str, list[tuple]] = field(default_factory=dict)
     transforms: dict = field(default_factory=dict)  # counts preset: column -> transform
-    means: dict = field(default_factory=dict)       # feature -> mean before scaling
-    ranges: dict = field(default_factory=dict)      # feature -> (lo, hi)
+    means: dict = field(default_factory=dict)       # scalar -> mean before logs, which fills its nulls
+    ranges: dict = field(default_factory=dict)      # scalar -> (lo, hi) after logs
     features: list = field(default_factory=list)
     scalars: list = field(default_factory=list)
+    unparsed: dict = field(default_factory=dict)    # list column -> cells that are no valid list
 
 
 def side_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +141,11 @@ def prepare(spark: SparkSession, data_dir: str, preset: str, modes: dict) -> tup
     if preset == "basic":
         d = parse_mixed_date(F.col("release_date"))
         extra = {"release_y": F.year(d), "release_m": F.month(d)}
+    broken = {f"bad_{c}": (F.col(c).isNotNull() & parse_records(F.col(c), [f]).isNull()).cast("int")
+              for c, f in _lists_for(preset).items()}
     narrow = rows.select(
         "id", "split", target_transform(F.col("revenue")).alias("label"), "original_language",
-        *[v.alias(k) for k, v in {**scalars, **tokens, **extra}.items()],
+        *[v.alias(k) for k, v in {**scalars, **tokens, **extra, **broken}.items()],
     )
     path = new_work_path(spark, f"prepared-{preset}")
     distinct_films(narrow).write.mode("overwrite").parquet(path)
@@ -168,28 +171,25 @@ def _logged(exprs: dict[str, Column], state: RecipeState) -> dict[str, Column]:
     return out
 
 
-def _feature_array(state: RecipeState, scalars: list[str]) -> tuple[Column, list[str]]:
-    """All features of a row as one array<double>, with their names."""
-    logged = _logged({c: F.col(c) for c in scalars}, state)
-    parts = [F.array(*logged.values())]
-    names = list(logged)
-    for c, toks in state.vocab.items():
-        if toks:
-            held = F.col(f"tok_{c}")
-            parts.append(F.transform(F.array(*[F.lit(t) for t in toks]),
-                                     lambda t: F.array_contains(held, t).cast("double")))
-            names += [f"{c}={t}" for t in toks]
-    if state.languages:
-        lang = F.col("original_language")
-        parts.append(F.transform(F.array(*[F.lit(v) for v in state.languages]),
-                                 lambda v: F.coalesce((lang == v).cast("double"), F.lit(0.0))))
-        names += [f"original_language={v}" for v in state.languages]
-    if state.preset == "basic":
-        cells = [(f"year={y}", F.col("release_y") == y) for y in state.years] + \
-                [(f"month={m}", F.col("release_m") == m) for m in range(1, 13)]
-        parts.append(F.array(*[F.coalesce(c.cast("double"), F.lit(0.0)) for _, c in cells]))
-        names += [n for n, _ in cells]
-    return F.concat(*parts), names
+def _filled(state: RecipeState) -> dict[str, Column]:
+    """Scalars with nulls replaced by the mean of both splits, then logged."""
+    filled = {c: F.coalesce(F.col(c), F.lit(float(state.means[c] or 0.0))) for c in state.scalars}
+    return _logged(filled, state)
+
+
+def _values_of(group: str) -> Column:
+    """The values of a film that a group of indicators looks for."""
+    if group.startswith("year") or group.startswith("month"):
+        return F.array(F.col("release_y" if group == "year" else "release_m").cast("string"))
+    return F.array("original_language") if group == "original_language" else F.col(f"tok_{group}")
+
+
+def _indicators(group: str, values: list[tuple]) -> Column:
+    """0/1 per value. The values are one literal, so the plan stays small however many there are;
+    a value that every film has is constant and scales to 0."""
+    known = F.from_json(F.lit(json.dumps([{"t": str(t), "on": float(on)} for t, on in values])), "array<struct<t:string,on:double>>")
+    held = _values_of(group)
+    return F.transform(known, lambda v: F.when(F.array_contains(held, v["t"]), v["on"]).otherwise(F.lit(0.0)))
 
 
 def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple[RecipeState, DataFrame]:
@@ -209,19 +209,25 @@ def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple
     counts = long.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     full = [c for c in _full_vocab_lists(preset) if c in lists]
     capped = {c: TOP_K[c] for c in lists if c not in full}
-    kept_df = counts.where(F.col("column_name").isin(full)).select("column_name", "token")
+    kept_df = counts.where(F.col("column_name").isin(full)).select("column_name", "token", F.col("occurrences").alias("n"))
     if capped:
-        kept_df = kept_df.unionByName(top_k_vocabulary(counts, capped).select("column_name", "token"))
-    kept = kept_df.limit(MAX_DENSE_VOCABULARY + 1).collect()
-    if len(kept) > MAX_DENSE_VOCABULARY:
-        raise ValueError(f"indicator features exceed the dense bound {MAX_DENSE_VOCABULARY}")
+        kept_df = kept_df.unionByName(top_k_vocabulary(counts, capped).select("column_name", "token", "n"))
+    films_seen = prepared.count()
+    kept = [(r["column_name"], r["token"], r["n"]) for r in kept_df.collect()]
+    # A value held by all films occurs at least as often as there are films; only those are counted again.
+    frequent = [(c, t) for c, t, n in kept if n >= films_seen]
+    held = prepared.agg(F.lit(1), *[F.sum(F.array_contains(f"tok_{c}", t).cast("int")) for c, t in frequent]).first()[1:]
+    constant = {k for k, n in zip(frequent, held) if n == films_seen}
     for c in lists:
-        state.vocab[c] = sorted(r["token"] for r in kept if r["column_name"] == c)
-    levels = prepared.select("original_language").where(F.col("original_language").isNotNull()).distinct()
-    state.languages = sorted(r[0] for r in levels.collect())
+        state.vocab[c] = sorted((t, (c, t) not in constant) for col, t, _ in kept if col == c)
+    groups = {"original_language": "original_language"}
     if preset == "basic":
-        ys = prepared.select("release_y").where(F.col("release_y").isNotNull()).distinct()
-        state.years = sorted(r[0] for r in ys.collect())
+        groups |= {"year": "release_y", "month": "release_m"}
+    for group, column in groups.items():
+        levels = {r[0]: r["count"] for r in prepared.where(F.col(column).isNotNull()).groupBy(column).count().collect()}
+        if group == "month":
+            levels = {m: levels.get(m, 0) for m in range(1, 13)}
+        state.vocab[group] = sorted((v, n < films_seen) for v, n in levels.items())
     if preset == "counts":
         skew_cols = ["budget", "popularity", "runtime"] + [f"size_{c}" for c in LIST_FIELDS] + \
             [f"{k}_{c}" for c in TEXTS for k in ("len", "words")]
@@ -233,17 +239,14 @@ def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple
         state.transforms = {r["column_name"]: (None if r["transform"] in (None, "none") else r["transform"])
                             for r in chosen}
 
-    x, names = _feature_array(state, scalars)
-    state.features = names
-    stats = prepared.select(F.posexplode(x).alias("i", "v")).groupBy("i").agg(
-        F.avg("v").alias("mean"), F.min("v").alias("lo"), F.max("v").alias("hi")
-    ).collect()
-    by_pos = {r["i"]: r for r in stats}
-    for i, k in enumerate(names):
-        r = by_pos.get(i)
-        state.means[k] = r["mean"] if r else None
-        state.ranges[k] = (r["lo"], r["hi"]) if r else (None, None)
     state.scalars = scalars
+    row = prepared.agg(*[F.avg(c).alias(c) for c in scalars], *[F.sum(f"bad_{c}").alias(f"bad_{c}") for c in lists]).first()
+    state.means = {c: row[c] for c in scalars}
+    state.unparsed = {c: row[f"bad_{c}"] or 0 for c in lists}
+    logged = _filled(state)
+    row = prepared.agg(*[f(x).alias(f"{k}_{c}") for c, x in logged.items() for k, f in (("lo", F.min), ("hi", F.max))]).first()
+    state.ranges = {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in logged}
+    state.features = list(logged) + [f"{g}={t}" for g, values in state.vocab.items() for t, _ in values]
     return state, prepared
 
 
@@ -254,22 +257,15 @@ def feature_names(state: RecipeState) -> list[tuple[int, str]]:
 
 def apply_recipe(state: RecipeState, prepared: DataFrame) -> DataFrame:
     """The feature table: id, split, label (ln(1 + revenue), null for test
-    films) and ``x``, every feature filled with its mean and scaled to [0, 1]
-    by the fitted range (0 for a constant feature)."""
-    x, _ = _feature_array(state, state.scalars)
-    means, los, spans = [], [], []
-    for k in state.features:
-        lo, hi = state.ranges[k]
-        m = state.means[k]
-        means.append(float(m) if m is not None else 0.0)
-        los.append(float(lo) if lo is not None else 0.0)
-        spans.append(float(hi) - float(lo) if lo is not None and hi is not None else 0.0)
-    mean_a = F.array(*[F.lit(v) for v in means])
-    lo_a = F.array(*[F.lit(v) for v in los])
-    span_a = F.array(*[F.lit(v) for v in spans])
-    scaled = F.transform(x, lambda v, i: F.when(
-        span_a[i] > 0, (F.coalesce(v, mean_a[i]) - lo_a[i]) / span_a[i]).otherwise(F.lit(0.0)))
-    return prepared.select("id", "split", "label", scaled.alias("x"))
+    films) and ``x``, every feature filled with its mean, logged and scaled to
+    [0, 1] by the fitted range (0 for a constant feature)."""
+    scaled = []
+    for c, x in _filled(state).items():
+        lo, hi = state.ranges[c]
+        varies = lo is not None and hi > lo
+        scaled.append(F.coalesce((x - F.lit(float(lo))) / F.lit(float(hi) - float(lo)), F.lit(0.0)) if varies else F.lit(0.0))
+    parts = [F.array(*scaled), *(_indicators(g, values) for g, values in state.vocab.items() if values)]
+    return prepared.select("id", "split", "label", F.concat(*parts).alias("x"))
 
 
 def film_feature_table(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple[DataFrame, RecipeState]:

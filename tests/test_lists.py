@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from reelframe.functions.lists import LIST_FIELDS, list_size, parse_records, record_tokens
-from reelframe.operators.lists import list_tokens_long, top_k_vocabulary, vocabulary
+from reelframe.operators.lists import indicators_long, list_tokens_long, top_k_vocabulary, vocabulary
 from reelframe.plans import lists
 
 
@@ -111,3 +111,23 @@ def test_top_k_indicators_match_a_direct_count(spark, odd):
                 want[(i, f"{c}={t}")] = int(t in ts)
     got = {(r.id, r.feature): r.value for r in lists.top_k_indicators(spark, odd).collect()}
     assert got == want
+
+
+def test_text_that_only_resembles_a_list_fails(spark):
+    # Made-up cells; the escape stands for a character beyond the basic plane.
+    cells = ["[{'name': 'a'}] x]", "[{'name': 'a'}] [{'name': 'b'}]", "[{'name': 'a'}, None]", "[{'name': null}]",
+             "[{'name': 'a'},]", "[{'name': '\\U0001f600x'}]", "[{'name': 'x, ]'}, {'name': None}]"]
+    assert _tokens(spark, cells) == [(None, None)] * 4 + [(["a"], 1), (["\U0001f600x"], 1), (["x, ]"], 2)]
+
+
+def test_indicators_of_a_large_vocabulary(spark):
+    vocab = spark.range(60_000).selectExpr("cast(id as string) as token")
+    df = spark.createDataFrame([(1, ["7", "59999"]), (2, None)], "id int, tags array<string>")
+    out = indicators_long(df, "tags", vocab)
+    assert out.count() == 120_000
+    assert sorted(r.feature for r in out.where("value = 1").collect()) == ["tags=59999", "tags=7"]
+
+
+def test_top_k_keeps_few_rows_per_task(spark, sf01):
+    plan = lists.film_top_k_vocabulary(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan

@@ -4,7 +4,7 @@ import pytest
 
 from reelframe.plans import cleaning, encoding, profiling, tables
 
-from conftest import duck
+from reference_tables import duck
 
 CASES = [
     (cleaning.film_means_filled, cleaning.FILM_MEANS_FILLED_SQL, ["id"]),
