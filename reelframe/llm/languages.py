@@ -121,11 +121,17 @@ class Model(NamedTuple):
 def fit(labelled: DataFrame) -> Model | None:
     """Learn from text and lang of at most SAMPLE rows, chosen by a hash of doc_id; None without any."""
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    languages = labelled.select("lang").distinct().count()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    languages = sizes.count()
     if not languages:
         return None
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= max(SAMPLE // languages, 2))
+    # The first rows of each language by a random draw. Rows that cannot be among them
+    # go before the ranking, so that a common language doesn't fill one task.
+    share = max(SAMPLE // languages, 2)
+    drawn = labelled.select("doc_id", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
+    near = drawn.join(sizes, "lang").where(F.col("draw") * F.col("n") <= 2 * share + 50)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = near.withColumn("place", place).where(F.col("place") <= share)
     rows = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").toArrow()
     x = features(rows.column("text").combine_chunks())
     some = x.any(1)
