@@ -129,7 +129,8 @@ def fit(labelled: DataFrame) -> Model | None:
     # go before the ranking, so that a common language doesn't fill one task.
     share = max(SAMPLE // languages, 2)
     drawn = labelled.select("doc_id", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
-    near = drawn.join(sizes, "lang").where(F.col("draw") * F.col("n") <= 2 * share + 50)
+    near = drawn.join(F.broadcast(sizes), "lang")  # sizes has one row per language
+    near = near.where(F.col("draw") * F.col("n") <= 2 * share + 50)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     chosen = near.withColumn("place", place).where(F.col("place") <= share)
     rows = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").toArrow()
