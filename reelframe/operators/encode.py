@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelframe.operators.splits import global_rank
+
 
 def one_hot_long(df: DataFrame, col: str, keep: list[str] | None = None) -> DataFrame:
     """``(id, feature, feature_index, value)`` with ``feature = col=level``,
@@ -47,13 +49,10 @@ def min_max_scale(df: DataFrame, cols: list[str], ranges: dict | None = None) ->
 def gapless_index(names: DataFrame, col: str = "feature", start: int = 1) -> DataFrame:
     """Number distinct names ``start``, ``start + 1``, ... in code-point order.
 
-    A range-partitioned sort plus per-partition offsets (``zipWithIndex``), so
-    the numbering stays distributed however many names there are.
+    The numbering stays distributed however many names there are.
     """
-    ordered = names.select(col).distinct().orderBy(col)
-    spark = names.sparkSession
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]) + start))
-    return spark.createDataFrame(indexed, f"`{col}` string, index int")
+    ranked = global_rank(names.select(col).distinct(), [F.col(col).asc()], "index")
+    return ranked.select(col, (F.col("index") + start).cast("int").alias("index"))
 
 
 def tfidf_weights(docs: DataFrame, text_col: str, min_df: int = 5) -> DataFrame:

@@ -75,17 +75,17 @@ def parallel_map(fn: Callable, items: list, workers: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
-def fold_mse(estimator, data: DataFrame, fold: int, label: str = "label") -> float:
-    """Fit without ``fold`` and return the squared error on it."""
+def fold_mse(estimator, data: DataFrame, fold: int, label: str = "label") -> float | None:
+    """Fit without ``fold`` and return the squared error on it, or nothing for an empty fold."""
     model = estimator.fit(data.where(F.col("fold") != fold))
     scored = model.transform(data.where(F.col("fold") == fold))
     return scored.agg(F.avg(F.pow(F.col("prediction") - F.col(label), 2))).first()[0]
 
 
 def run_search(spark: SparkSession, data: DataFrame, model: str, make: Callable[[dict], object], space: dict,
-               n_trials: int, folds: list[int], path: str, seed: int = 42) -> DataFrame:
-    """Score ``n_trials`` settings by per-fold MSE, resuming from the trials
-    already stored at ``path``; returns every stored trial of ``model``."""
+               n_trials: int, folds: list[int], path: str, seed: int = 42, loss: Callable = fold_mse) -> DataFrame:
+    """Score ``n_trials`` settings by ``loss(make(settings), data, fold)``, resuming from the
+    trials already stored at ``path``; returns every stored trial of ``model``."""
     stored = read_trials(spark, path).where(F.col("model") == model)
     done = {r["trial"] for r in stored.groupBy("trial").count().where(F.col("count") >= len(folds)).collect()}
     for t in range(n_trials):
@@ -94,8 +94,8 @@ def run_search(spark: SparkSession, data: DataFrame, model: str, make: Callable[
         params = draw(space, seed, t)
         estimator = make(params)
         text = params_to_text(params)
-        losses = parallel_map(lambda f: float(fold_mse(estimator, data, f)), folds, workers=len(folds))
-        rows = [(model, t, text, f, loss) for f, loss in zip(folds, losses)]
+        losses = parallel_map(lambda f: loss(estimator, data, f), folds, workers=10)
+        rows = [(model, t, text, f, x) for f, x in zip(folds, losses)]
         append_trials(spark, rows, path)
     return read_trials(spark, path).where(F.col("model") == model)
 

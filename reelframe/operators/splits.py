@@ -37,31 +37,33 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
         "__mid", F.monotonically_increasing_id()
     ).checkpoint(eager=True)
     counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("n"), F.min("__mid").alias("m")).collect()
-    offsets, running = {}, 0
+    shifts, running = [], 0
     for r in sorted(counts, key=lambda r: r["__pid"]):
-        offsets[r["__pid"]] = (running, r["m"])
+        shifts.append((r["__pid"], running - r["m"]))
         running += r["n"]
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    start = F.create_map(*[x for p, (o, _) in offsets.items() for x in (F.lit(p), F.lit(o))])
-    first = F.create_map(*[x for p, (_, m) in offsets.items() for x in (F.lit(p), F.lit(m))])
-    rank = F.element_at(start, F.col("__pid")) + F.col("__mid") - F.element_at(first, F.col("__pid"))
-    return sorted_df.withColumn(name, rank.cast("long")).drop("__pid", "__mid")
+    # One row per partition of the sort.
+    shift = F.broadcast(df.sparkSession.createDataFrame(shifts, "__pid int, __shift long"))
+    return sorted_df.join(shift, "__pid").withColumn(name, F.col("__mid") + F.col("__shift")).drop("__pid", "__mid", "__shift")
 
 
 def stratified_folds(df: DataFrame, key: str, y: str, k: int, seed: int, strata: int = 10) -> DataFrame:
     """Strata from the rank of ``y`` (ties by key): stratum floor(strata*(r-1)/N).
-    Within a stratum, rows are ordered by a seeded hash of the key and dealt
-    round-robin, so fold counts in a stratum differ by at most one."""
+    Fold counts in a stratum differ by at most one."""
     n = df.count()
     ranked = global_rank(df, [F.col(y).asc(), F.col(key).asc()], "__r")
     with_stratum = ranked.withColumn("stratum", F.floor(F.lit(strata) * F.col("__r") / F.lit(n)).cast("int"))
+    return dealt_folds(with_stratum.drop("__r"), key, k, seed)
+
+
+def dealt_folds(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
+    """Folds balanced within each value of the column ``stratum``: its rows, ordered by
+    a seeded hash of the key, are dealt round-robin."""
     shuffled = global_rank(
-        with_stratum.withColumn("__h", seeded_uniform(F.col(key), seed, "stratified")),
+        df.withColumn("__h", seeded_uniform(F.col(key), seed, "stratified")),
         [F.col("stratum").asc(), F.col("__h").asc(), F.col(key).asc()],
         "__p",
     )
     starts = {r["stratum"]: r["s"] for r in shuffled.groupBy("stratum").agg(F.min("__p").alias("s")).collect()}
     start = F.create_map(*[x for s, v in starts.items() for x in (F.lit(s), F.lit(v))])
     fold = ((F.col("__p") - F.element_at(start, F.col("stratum"))) % k).cast("int")
-    return shuffled.withColumn("fold", fold).drop("__r", "__h", "__p")
+    return shuffled.withColumn("fold", fold).drop("__h", "__p")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from reelframe.operators.clean import inverse_target
 from reelframe.operators.search import fold_mse, parallel_map, params_from_text, run_search
 from reelframe.operators.splits import fold_of
+from reelframe.operators.trees import leafwise_booster, regularized_booster
+from reelframe.plans.boosting import LEAFWISE_SPACE
 from reelframe.plans.modeling import SEED
 from reelframe.plans.recipes import film_feature_table
 from reelframe.session import shared_dir
@@ -71,32 +75,61 @@ LASSO_SPACE = {
 }
 
 
-def search_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A stable trial-table path per search and input, so a restarted search
-    finds the trials an earlier run stored."""
-    key = hashlib.md5(data_dir.encode()).hexdigest()[:10]
+# The regularised booster's search space, without the leaf penalties that Spark's trees lack.
+REGULARIZED_SPACE = {
+    "gamma": ("uniform", 0.05, 0.9),
+    "max_depth": ("int", 3, 25),
+    "learning_rate": ("uniform", 0.01, 0.30),
+    "min_child_weight": ("int", 1, 9),
+    "subsample": ("uniform", 0.6, 1.0),
+    "colsample_bytree": ("uniform", 0.6, 1.0),
+    "n_estimators": ("int", 50, 300),
+}
+
+
+def search_path(spark: SparkSession, name: str, train: DataFrame, k: int) -> str:
+    """A stable trial-table path per search, training labels and fold count, so that a
+    restarted search finds its trials and a search on other films starts anew."""
+    seen = train.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "label"))).first()
+    key = hashlib.md5(repr((*seen, k)).encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/searches/{name}-{key}"
 
 
-def tune_lasso_revenue(spark: SparkSession, data_dir: str, trials: int = 8, k: int = 10,
-                       path: str | None = None) -> DataFrame:
-    """Search L1 settings by k-fold CV loss on the default recipe's features,
+def tuned_revenue(spark: SparkSession, data_dir: str, name: str, make: Callable[[dict], Estimator], space: dict,
+                  trials: int, k: int, path: str | None = None) -> DataFrame:
+    """Search settings by k-fold CV loss on the default recipe's features,
     resuming from stored trials; refit the winner on all training films, save
     it, and write test predictions as CSV with header id,revenue."""
     table, _ = film_feature_table(spark, data_dir, "log")
     data = assemble(table).select("id", "split", "label", "features")
     data = data.withColumn("fold", fold_of(F.col("id"), k, SEED)).cache()
     train = data.where(F.col("split") == "train")
-    path = path or search_path(spark, "lasso", data_dir)
-
-    def make(p):
-        return lasso_estimator(p["alpha"], p["fit_intercept"], p["normalize"])
-    stored = run_search(spark, train, "lasso", make, LASSO_SPACE, trials, list(range(k)), path, SEED)
-    best = best_trials(stored).first()
-    params = params_from_text(best["params"])
-    model = make(params).fit(train)
+    path = path or search_path(spark, name, train, k)
+    stored = run_search(spark, train, name, make, space, trials, list(range(k)), path, SEED)
+    model = make(params_from_text(best_trials(stored).first()["params"])).fit(train)
     save_model(model, f"{path}-model", overwrite=True)
     preds = model.transform(data.where(F.col("split") == "test")).select(
         "id", inverse_target(F.col("prediction")).alias("revenue"))
     out = write_predictions_csv(preds, f"{path}-predictions")
+    data.unpersist()
     return read_predictions_csv(spark, out)
+
+
+def tune_lasso_revenue(spark: SparkSession, data_dir: str, trials: int = 8, k: int = 10,
+                       path: str | None = None) -> DataFrame:
+    """Test revenue from the best L1 settings found."""
+    def make(p):
+        return lasso_estimator(p["alpha"], p["fit_intercept"], p["normalize"])
+    return tuned_revenue(spark, data_dir, "lasso", make, LASSO_SPACE, trials, k, path)
+
+
+def tune_leafwise_booster(spark: SparkSession, data_dir: str, trials: int = 2, k: int = 10,
+                          path: str | None = None) -> DataFrame:
+    """Test revenue from the best leaf-wise booster settings found."""
+    return tuned_revenue(spark, data_dir, "leafwise", leafwise_booster, LEAFWISE_SPACE, trials, k, path)
+
+
+def tune_regularized_booster(spark: SparkSession, data_dir: str, trials: int = 2, k: int = 10,
+                             path: str | None = None) -> DataFrame:
+    """Test revenue from the best regularised booster settings found."""
+    return tuned_revenue(spark, data_dir, "regularized", regularized_booster, REGULARIZED_SPACE, trials, k, path)

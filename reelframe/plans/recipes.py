@@ -107,15 +107,16 @@ def input_rows(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
 
 
 def _scalar_exprs(preset: str) -> dict[str, Column]:
-    """Per-row numeric columns of a preset, before logs, filling and scaling."""
+    """Per-row numeric columns of a preset, before logs, filling and scaling.
+    List sizes come from the parsed records in ``rec_<column>``."""
     out: dict[str, Column] = {}
     for c in FLAGS:
         out[f"has_{c}"] = F.col(c).isNotNull().cast("double")
     for c in ["budget", "popularity", "runtime"] + (SIDE_COLUMNS if _uses_side(preset) else []):
         out[c] = F.col(c).cast("double")
     if preset != "basic":
-        for c, f in LIST_FIELDS.items():
-            out[f"size_{c}"] = F.coalesce(F.size(parse_records(F.col(c), [f])), F.lit(0)).cast("double")
+        for c in LIST_FIELDS:
+            out[f"size_{c}"] = F.coalesce(F.size(f"rec_{c}"), F.lit(0)).cast("double")
         for k, v in date_parts(parse_short_date(F.col("release_date"))).items():
             out[f"release_{k}"] = v.cast("double")
         for c in TEXTS:
@@ -132,17 +133,19 @@ def prepare(spark: SparkSession, data_dir: str, preset: str, modes: dict) -> tup
     re-parsing list text."""
     rows = input_rows(spark, data_dir, preset)
     rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in modes.items() if v is not None})
+    # Sizes, tokens and the count of broken cells all read one parse of each cell.
+    parsed = _lists_for(preset) if preset == "basic" else LIST_FIELDS
+    rows = rows.withColumns({f"rec_{c}": parse_records(F.col(c), [f]) for c, f in parsed.items()})
     scalars = _scalar_exprs(preset)
     tokens = {
-        f"tok_{c}": F.coalesce(record_tokens(parse_records(F.col(c), [f]), f), F.array().cast("array<string>"))
+        f"tok_{c}": F.coalesce(record_tokens(F.col(f"rec_{c}"), f), F.array().cast("array<string>"))
         for c, f in _lists_for(preset).items()
     }
     extra = {}
     if preset == "basic":
         d = parse_mixed_date(F.col("release_date"))
         extra = {"release_y": F.year(d), "release_m": F.month(d)}
-    broken = {f"bad_{c}": (F.col(c).isNotNull() & parse_records(F.col(c), [f]).isNull()).cast("int")
-              for c, f in _lists_for(preset).items()}
+    broken = {f"bad_{c}": (F.col(c).isNotNull() & F.col(f"rec_{c}").isNull()).cast("int") for c in _lists_for(preset)}
     narrow = rows.select(
         "id", "split", target_transform(F.col("revenue")).alias("label"), "original_language",
         *[v.alias(k) for k, v in {**scalars, **tokens, **extra, **broken}.items()],

@@ -52,10 +52,10 @@ def read_trials(spark: SparkSession, path: str) -> DataFrame:
 
 def best_trials(trials: DataFrame) -> DataFrame:
     """Per model, the trial with the lowest mean loss over its folds; the
-    earliest trial wins a tie."""
+    earliest trial wins a tie. Folds without a loss do not count."""
     per_trial = trials.groupBy("model", "trial").agg(
         F.avg("loss").alias("loss"), F.first("params").alias("params")
-    )
+    ).where(F.col("loss").isNotNull())
     return per_trial.groupBy("model").agg(
         F.min_by(F.struct("trial", "params", "loss"), F.struct("loss", "trial")).alias("b")
     ).select("model", "b.trial", "b.params", "b.loss")
