@@ -18,7 +18,7 @@ from reelframe.operators.trees import leafwise_booster, regularized_booster
 from reelframe.plans.boosting import LEAFWISE_SPACE
 from reelframe.plans.modeling import SEED
 from reelframe.plans.recipes import film_feature_table
-from reelframe.session import shared_dir
+from reelframe.session import new_work_path, shared_dir
 from reelframe.sources.store import best_trials, read_predictions_csv, save_model, write_predictions_csv
 
 # L1 penalties that the entry job chooses from by cross-validation.
@@ -63,8 +63,7 @@ def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = assemble(table).select("id", "split", "label", "features")
     train = data.where(F.col("split") == "train")
     model = lasso_estimator(choose_alpha(train)).fit(train)
-    test = data.where(F.col("split") == "test")
-    return model.transform(test).select("id", inverse_target(F.col("prediction")).alias("revenue"))
+    return test_revenue(model, data)
 
 
 # The L1 search space: 12 log-spaced penalties, intercept, normalisation.
@@ -95,26 +94,38 @@ def search_path(spark: SparkSession, name: str, train: DataFrame, k: int) -> str
     return f"{shared_dir(spark)}/searches/{name}-{key}"
 
 
-def tuned_revenue(spark: SparkSession, data_dir: str, name: str, make: Callable[[dict], Estimator], space: dict,
-                  trials: int, k: int, path: str | None = None) -> DataFrame:
-    """Search settings by k-fold CV loss on the default recipe's features,
+def search_and_predict(data: DataFrame, name: str, make: Callable[[dict], Estimator], space: dict,
+                       trials: int, k: int, path: str | None = None) -> DataFrame:
+    """Search settings by k-fold CV loss on ``data`` (id, split, label, features),
     resuming from stored trials; refit the winner on all training films, save
     it, and write test predictions as CSV with header id,revenue."""
-    table, _ = film_feature_table(spark, data_dir, "log")
-    data = assemble(table).select("id", "split", "label", "features")
+    spark = data.sparkSession
     data = data.withColumn("fold", fold_of(F.col("id"), k, SEED)).cache()
     train = data.where(F.col("split") == "train")
     path = path or search_path(spark, name, train, k)
     stored = run_search(spark, train, name, make, space, trials, list(range(k)), path, SEED)
     model = make(params_from_text(best_trials(stored).first()["params"])).fit(train)
-    save_model(model, f"{path}-model", overwrite=True)
-    preds = model.transform(data.where(F.col("split") == "test")).select(
-        "id", inverse_target(F.col("prediction")).alias("revenue"))
-    out = write_predictions_csv(preds, f"{path}-predictions")
+    kept = new_work_path(spark, f"winner-{name}")
+    save_model(model, f"{kept}/model")
+    out = write_predictions_csv(test_revenue(model, data), f"{kept}/predictions")
     data.unpersist()
     return read_predictions_csv(spark, out)
 
 
+def test_revenue(model, data: DataFrame) -> DataFrame:
+    """(id, revenue) of the test films in ``data`` by a model of ln(1 + revenue)."""
+    return model.transform(data.where(F.col("split") == "test")).select(
+        "id", inverse_target(F.col("prediction")).alias("revenue"))
+
+
+def tuned_revenue(spark: SparkSession, data_dir: str, name: str, make: Callable[[dict], Estimator], space: dict,
+                  trials: int, k: int, path: str | None = None) -> DataFrame:
+    """``search_and_predict`` on the default recipe's features."""
+    table, _ = film_feature_table(spark, data_dir, "log")
+    data = assemble(table).select("id", "split", "label", "features")
+    return search_and_predict(data, name, make, space, trials, k, path)
+
+
 def tune_lasso_revenue(spark: SparkSession, data_dir: str, trials: int = 8, k: int = 10,
                        path: str | None = None) -> DataFrame:
     """Test revenue from the best L1 settings found."""

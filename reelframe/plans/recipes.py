@@ -22,7 +22,7 @@ Presets:
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,13 @@ from reelframe.session import new_work_path
 from reelframe.sources.store import write_features
 
 PRESETS = ("log", "raw", "basic", "counts")
-FLAGS = ["belongs_to_collection", "homepage", "poster_path", "status"]
+SPLITS = ("train", "test")
+FLAGS = ["belongs_to_collection", "homepage", "imdb_id", "poster_path", "status"]
 TEXTS = ["title", "tagline", "overview", "original_title"]
+SIZES = {  # feature that holds each list's size
+    "genres": "genres_num", "production_countries": "countries_num", "spoken_languages": "languages_num",
+    "production_companies": "companies_num", "Keywords": "Keywords_num", "cast": "cast_num", "crew": "crew_num",
+}
 SIZE_LOGS = {  # transform of each list's size in the log presets
     "genres": "log1p", "production_countries": "ln", "spoken_languages": "ln",
     "production_companies": "ln", "Keywords": "log1p", "cast": "log1p", "crew": "log1p",
@@ -98,9 +103,9 @@ def _full_vocab_lists(preset: str) -> list[str]:
     return ["genres"]
 
 
-def input_rows(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    """Film rows of both splits (copies kept) with the side ratings attached."""
-    df = films(spark, data_dir, FEATURE_COLUMNS + ["revenue"], dedupe=False)
+def input_rows(spark: SparkSession, data_dir: str, preset: str, splits: tuple[str, ...] = SPLITS) -> DataFrame:
+    """Film rows of the splits (copies kept) with the side ratings attached."""
+    df = films(spark, data_dir, FEATURE_COLUMNS + ["revenue"], splits, dedupe=False)
     if _uses_side(preset):
         df = df.join(side_ratings(spark, data_dir), on="imdb_id", how="left")
     return df
@@ -111,27 +116,28 @@ def _scalar_exprs(preset: str) -> dict[str, Column]:
     List sizes come from the parsed records in ``rec_<column>``."""
     out: dict[str, Column] = {}
     for c in FLAGS:
-        out[f"has_{c}"] = F.col(c).isNotNull().cast("double")
+        out[c] = F.col(c).isNotNull().cast("double")
     for c in ["budget", "popularity", "runtime"] + (SIDE_COLUMNS if _uses_side(preset) else []):
         out[c] = F.col(c).cast("double")
     if preset != "basic":
         for c in LIST_FIELDS:
-            out[f"size_{c}"] = F.coalesce(F.size(f"rec_{c}"), F.lit(0)).cast("double")
+            out[SIZES[c]] = F.coalesce(F.size(f"rec_{c}"), F.lit(0)).cast("double")
         for k, v in date_parts(parse_short_date(F.col("release_date"))).items():
-            out[f"release_{k}"] = v.cast("double")
+            out[f"release_date_{k}"] = v.cast("double")
         for c in TEXTS:
             out[f"len_{c}"] = text_length(F.col(c)).cast("double")
             out[f"words_{c}"] = word_count(F.col(c)).cast("double")
     return out
 
 
-def prepare(spark: SparkSession, data_dir: str, preset: str, modes: dict) -> tuple[DataFrame, list[str]]:
+def prepare(spark: SparkSession, data_dir: str, preset: str, modes: dict,
+            splits: tuple[str, ...] = SPLITS) -> tuple[DataFrame, list[str]]:
     """Parse every film once into a narrow row: scalars, token arrays per list
     column, the language and (basic) the release year and month. Copies of a
     film are removed on this narrow form, and the result is written to the
     shared folder so every fit pass and the final transform read it instead of
     re-parsing list text."""
-    rows = input_rows(spark, data_dir, preset)
+    rows = input_rows(spark, data_dir, preset, splits)
     rows = rows.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in modes.items() if v is not None})
     # Sizes, tokens and the count of broken cells all read one parse of each cell.
     parsed = _lists_for(preset) if preset == "basic" else LIST_FIELDS
@@ -164,7 +170,7 @@ def _logged(exprs: dict[str, Column], state: RecipeState) -> dict[str, Column]:
             out[c] = log1p_safe(out[c])
     if p in ("log", "raw"):
         for c, kind in SIZE_LOGS.items():
-            key = f"size_{c}"
+            key = SIZES[c]
             if key in out:
                 out[key] = log1p_safe(out[key]) if kind == "log1p" else ln_positive(F.greatest(out[key], F.lit(1.0)))
     if p == "counts":
@@ -195,15 +201,16 @@ def _indicators(group: str, values: list[tuple]) -> Column:
     return F.transform(known, lambda v: F.when(F.array_contains(held, v["t"]), v["on"]).otherwise(F.lit(0.0)))
 
 
-def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple[RecipeState, DataFrame]:
-    """Learn a recipe's state over the distinct films of both splits; returns
+def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log",
+               splits: tuple[str, ...] = SPLITS) -> tuple[RecipeState, DataFrame]:
+    """Learn a recipe's state over the distinct films of the splits; returns
     the state and the prepared narrow table it was fitted on."""
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; choose one of {PRESETS}")
     state = RecipeState(preset)
-    rows = input_rows(spark, data_dir, preset)
+    rows = input_rows(spark, data_dir, preset, splits)
     state.modes = fit_modes(distinct_films(rows.select("id", "release_date", "genres")), ["release_date", "genres"])
-    prepared, scalars = prepare(spark, data_dir, preset, state.modes)
+    prepared, scalars = prepare(spark, data_dir, preset, state.modes, splits)
 
     lists = _lists_for(preset)
     long = prepared.select(F.explode(F.array(*[
@@ -230,9 +237,9 @@ def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple
         levels = {r[0]: r["count"] for r in prepared.where(F.col(column).isNotNull()).groupBy(column).count().collect()}
         if group == "month":
             levels = {m: levels.get(m, 0) for m in range(1, 13)}
-        state.vocab[group] = sorted((v, n < films_seen) for v, n in levels.items())
+        state.vocab[group] = sorted((str(v), n < films_seen) for v, n in levels.items())
     if preset == "counts":
-        skew_cols = ["budget", "popularity", "runtime"] + [f"size_{c}" for c in LIST_FIELDS] + \
+        skew_cols = ["budget", "popularity", "runtime"] + list(SIZES.values()) + \
             [f"{k}_{c}" for c in TEXTS for k in ("len", "words")]
         vals = prepared.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("x")) for c in skew_cols
@@ -249,26 +256,51 @@ def fit_recipe(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple
     logged = _filled(state)
     row = prepared.agg(*[f(x).alias(f"{k}_{c}") for c, x in logged.items() for k, f in (("lo", F.min), ("hi", F.max))]).first()
     state.ranges = {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in logged}
-    state.features = list(logged) + [f"{g}={t}" for g, values in state.vocab.items() for t, _ in values]
+    state.features = [name for part in _layout(state) for name in (
+        part if isinstance(part, list) else [f"{part}={t}" for t, _ in state.vocab[part]])]
     return state, prepared
 
 
-def feature_names(state: RecipeState) -> list[tuple[int, str]]:
-    """(position, feature name) pairs of a fitted recipe's feature array."""
-    return list(enumerate(state.features))
+def _layout(state: RecipeState) -> list[list[str] | str]:
+    """Runs of scalars and groups of indicators, so that all feature names stand in code-point order."""
+    parts: list[list[str] | str] = []
+    for name in sorted([*state.scalars, *(f"{g}=" for g, values in state.vocab.items() if values)]):
+        if name.endswith("="):
+            parts.append(name[:-1])
+        elif parts and isinstance(parts[-1], list):
+            parts[-1].append(name)
+        else:
+            parts.append([name])
+    return parts
+
+
+def save_recipe(spark: SparkSession, state: RecipeState, path: str) -> None:
+    """Store a fitted recipe as JSON text; refuses an occupied path."""
+    spark.createDataFrame([(json.dumps(asdict(state)),)], "value string").coalesce(1).write.text(path)
+
+
+def load_recipe(spark: SparkSession, path: str) -> RecipeState:
+    return RecipeState(**json.loads(spark.read.text(path).first().value))
+
+
+def recipe_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position and name of every element of the default recipe's feature array."""
+    state, _ = fit_recipe(spark, data_dir, "log")
+    return spark.createDataFrame(list(enumerate(state.features)), "position int, name string")
 
 
-def apply_recipe(state: RecipeState, prepared: DataFrame) -> DataFrame:
+def apply_recipe(state: RecipeState, prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The feature table: id, split, label (ln(1 + revenue), null for test
-    films) and ``x``, every feature filled with its mean, logged and scaled to
+    films), the prepared columns to ``keep`` and ``x``, every feature filled with its mean, logged and scaled to
     [0, 1] by the fitted range (0 for a constant feature)."""
-    scaled = []
+    scaled = {}
     for c, x in _filled(state).items():
         lo, hi = state.ranges[c]
         varies = lo is not None and hi > lo
-        scaled.append(F.coalesce((x - F.lit(float(lo))) / F.lit(float(hi) - float(lo)), F.lit(0.0)) if varies else F.lit(0.0))
-    parts = [F.array(*scaled), *(_indicators(g, values) for g, values in state.vocab.items() if values)]
-    return prepared.select("id", "split", "label", F.concat(*parts).alias("x"))
+        scaled[c] = F.coalesce((x - F.lit(float(lo))) / F.lit(float(hi) - float(lo)), F.lit(0.0)) if varies else F.lit(0.0)
+    parts = [F.array(*(scaled[c] for c in part)) if isinstance(part, list) else _indicators(part, state.vocab[part])
+             for part in _layout(state)]
+    return prepared.select("id", "split", "label", *keep, F.concat(*parts).alias("x"))
 
 
 def film_feature_table(spark: SparkSession, data_dir: str, preset: str = "log") -> tuple[DataFrame, RecipeState]:
