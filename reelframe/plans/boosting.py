@@ -179,7 +179,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> D
     spark.createDataFrame(
         [(r["fold"], r["train_rmse"], r["valid_rmse"]) for r in report],
         "fold int, train_rmse double, valid_rmse double",
-    ).write.mode("overwrite").parquet(f"{base}/fold_errors")
+    ).write.parquet(f"{base}/fold_errors")
     return write_stack(oof, f"{base}/predictions")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.numeric import log1p_safe
-from reelframe.plans.jobs import assemble, choose_alpha, lasso_estimator, test_revenue
+from reelframe.plans.jobs import assemble, choose_alpha, lasso_estimator, predicted_revenue
 from reelframe.plans.recipes import apply_recipe, fit_recipe, load_recipe, prepare, save_recipe
 from reelframe.session import new_work_path
 from reelframe.sources.store import read_predictions_csv, save_model, write_predictions_csv
@@ -32,7 +32,7 @@ def score_delivery(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     state = load_recipe(spark, f"{path}/recipe")
     model = LinearRegressionModel.read().session(spark).load(f"{path}/model")
     prepared, _ = prepare(spark, data_dir, state.preset, state.modes, splits=("test",))
-    return test_revenue(model, assemble(apply_recipe(state, prepared)))
+    return predicted_revenue(model, assemble(apply_recipe(state, prepared)))
 
 
 def score_new_films(spark: SparkSession, data_dir: str) -> DataFrame:

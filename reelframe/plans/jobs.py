@@ -63,7 +63,7 @@ def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = assemble(table).select("id", "split", "label", "features")
     train = data.where(F.col("split") == "train")
     model = lasso_estimator(choose_alpha(train)).fit(train)
-    return test_revenue(model, data)
+    return predicted_revenue(model, data)
 
 
 # The L1 search space: 12 log-spaced penalties, intercept, normalisation.
@@ -107,12 +107,12 @@ def search_and_predict(data: DataFrame, name: str, make: Callable[[dict], Estima
     model = make(params_from_text(best_trials(stored).first()["params"])).fit(train)
     kept = new_work_path(spark, f"winner-{name}")
     save_model(model, f"{kept}/model")
-    out = write_predictions_csv(test_revenue(model, data), f"{kept}/predictions")
+    out = write_predictions_csv(predicted_revenue(model, data), f"{kept}/predictions")
     data.unpersist()
     return read_predictions_csv(spark, out)
 
 
-def test_revenue(model, data: DataFrame) -> DataFrame:
+def predicted_revenue(model, data: DataFrame) -> DataFrame:
     """(id, revenue) of the test films in ``data`` by a model of ln(1 + revenue)."""
     return model.transform(data.where(F.col("split") == "test")).select(
         "id", inverse_target(F.col("prediction")).alias("revenue"))

@@ -29,11 +29,10 @@ def file_stream_source(path: str) -> str:
     return f"{head}/{tail[:-1]}[{tail[-1]}]" if tail else path
 
 
-def run_to_table(stream: DataFrame, out: str, checkpoint: str, restarts: int = 1) -> DataFrame:
+def run_to_table(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, restarts: int = 1) -> DataFrame:
     """Drain the stream into a Parquet table; each run processes what has
     arrived and stops. Extra runs on the same checkpoint are restarts and add
     nothing already committed."""
-    spark = stream.sparkSession
     for _ in range(1 + restarts):
         query = (
             stream.writeStream.format("parquet")
@@ -47,10 +46,19 @@ def run_to_table(stream: DataFrame, out: str, checkpoint: str, restarts: int = 1
     return spark.read.parquet(out)
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on disk: seen ids are never forgotten,
+    so they must not fill the executors' memory. The caller's settings stay as they are."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return own
+
+
 def _test_stream(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     schema = film_schema([c for c in columns])
     return (
-        spark.readStream.schema(schema)
+        stream_session(spark).readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .parquet(file_stream_source(f"{data_dir}/film_test.parquet"))
     )
@@ -70,7 +78,7 @@ def stream_score_films(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = impute_mean(raw_base_features(stream), BASE_FEATURES, means)
     scored = stored.transform(assembled(feats)).select("id", inverse_target(F.col("prediction")).alias("revenue"))
     base = new_work_path(spark, "stream-scores")
-    return run_to_table(scored, f"{base}/table", f"{base}/checkpoint")
+    return run_to_table(spark, scored, f"{base}/table", f"{base}/checkpoint")
 
 
 def stream_genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +98,4 @@ def stream_genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.array_distinct(F.array_intersect(tokens, vocab_arr))).alias("genres_tokens"),
     )
     base = new_work_path(spark, "stream-genres")
-    return run_to_table(out, f"{base}/table", f"{base}/checkpoint")
+    return run_to_table(spark, out, f"{base}/table", f"{base}/checkpoint")

@@ -3,12 +3,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from reelframe.operators.encode import gapless_index
 from reelframe.operators.search import run_search
 from reelframe.operators.splits import dealt_folds
-from reelframe.plans.selection import linear_importance, row_shuffles
+from reelframe.plans.jobs import assemble
+from reelframe.plans.selection import linear_importance, row_shuffles, shuffled_importance
 from reelframe.session import new_work_path
 from reelframe.sources.store import best_trials
 
@@ -70,3 +72,21 @@ def test_a_stopped_search_resumes_and_the_first_best_trial_wins(spark):
     stored = run_search(spark, data, "m", dict, space, 3, [0, 1], path, 4, loss)
     assert len(run) == 12 and stored.count() == 6
     assert best_trials(stored).first()["trial"] == 0
+
+
+def test_importance_of_array_elements_is_the_loss_over_the_same_shuffles(spark):
+    rows = spark.createDataFrame([(i, float(3 * i % 7), [float(i % 7), float(i % 3), 1.0]) for i in range(40)],
+                                 "id long, label double, x array<double>").cache()
+    model = LinearRegression(regParam=0.01).fit(assemble(rows))
+    found = {r.place: r["mean"] for r in shuffled_importance(model, rows, [0, 2], repeats=2, seed=5).collect()}
+    by_id = {r.id: r for r in rows.collect()}
+    b = model.coefficients
+    def error(r, x):
+        return (model.intercept + sum(c * v for c, v in zip(b, x)) - r.label) ** 2
+    mean = sum(r.label for r in by_id.values()) / 40
+    total = sum((r.label - mean) ** 2 for r in by_id.values())
+    before = sum(error(r, r.x) for r in by_id.values())
+    moved = row_shuffles(rows, 2, 5).collect()
+    after = sum(error(by_id[m.id], [by_id[m.to].x[0], *by_id[m.id].x[1:]]) for m in moved) / 2
+    assert found[0] == pytest.approx((after - before) / total)
+    assert found[2] == pytest.approx(0.0)
