@@ -1,18 +1,20 @@
 """Mix document sources to target weights by entropy balancing.
 
 Among all ways to repeat or drop documents that give every source its number of
-words, take the one closest to the documents as they are. Its rates have the
-form exp(source term + tilt * log length): the source terms meet the word
-targets, and the common tilt keeps the mean log length of a word's document, so
-that a source made of short texts does not shorten the mix. The terms solve a
-convex problem by Newton steps, each one aggregate over the corpus. Rates are
+words, take one close to the documents as they are. Its rates have the form
+exp(source term + tilt * log length), cut at the most copies. The source terms
+meet the word targets whatever the tilt is. The common tilt pulls the mean log
+length of a word's document back to that of the corpus, so that a source made of
+short texts shortens the mix less. It only pulls: where sources differ much in
+length, no mix has both the words and the length. The tilt solves a convex
+problem in one unknown, each step one aggregate over the sources. Rates are
 then rounded to whole copies, carrying what rounding leaves from long documents
-to ever shorter ones, which ends within a few words of every target.
+to ever shorter ones, which ends within a few words of every target unless even
+the shortest documents are long.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from reelframe.llm import tables
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-STEPS = 25
+STEPS = 100
 BUCKETS = 256
 
 
@@ -58,51 +60,64 @@ def share_out(sizes: list[tuple[str | None, int]], weights: tuple[float, ...] =
     return [Source(name, size, t) for (name, size), t in zip(sizes, target)]
 
 
-def _rate(term, tilt: float, most: float):
-    return F.least(F.lit(float(most)), F.exp(term + F.lit(float(tilt)) * F.col("z")))
-
-
-def balance(cells: DataFrame, sources: list[Source], most: float = MOST_COPIES) -> tuple[np.ndarray, float]:
-    """Source terms and tilt. ``cells`` has no (place in sources), size, n (documents) and z (centred log size)."""
-    target = np.array([s.target for s in sources])
-    size = np.array([max(s.size, 1) for s in sources], float)
-    open_ = (target > 0) & (target < most * size)
-    term, tilt = np.log(np.clip(target / size, 1e-12, most)), 0.0
-    # Sources at the most copies keep them whatever the tilt.
-    term[~open_ & (target > 0)] = 700.0
-    spark = cells.sparkSession
-    words = F.col("n") * F.col("size")
+def _rates(cells: pd.DataFrame, tilt: float, most: float) -> np.ndarray:
+    """Rates of one source's documents, least(most, exp(term + tilt * z)), whose words add up to the target."""
+    words = (cells["n"] * cells["size"]).to_numpy(float)
+    pull = tilt * cells["z"].to_numpy()
+    order = np.argsort(-pull, kind="stable")
+    shape, sorted_words = np.exp(pull - pull.max())[order], words[order]
+    # With the first k documents at the most copies, the others share the rest of the target.
+    full = np.concatenate([[0.0], np.cumsum(sorted_words)[:-1]])
+    factor = (cells["target"].iloc[0] - most * full) / np.cumsum((sorted_words * shape)[::-1])[::-1]
+    fits = np.flatnonzero(factor * shape <= most)
+    rates = np.full(len(cells), float(most))
+    if len(fits):
+        k = fits[0]
+        rates[order[k:]] = np.maximum(factor[k], 0.0) * shape[k:]
+    return rates
+
+
+def _moments(cells: pd.DataFrame, tilt: float, most: float) -> pd.DataFrame:
+    """What one source adds to the mix's length and to its slope in the tilt, and by how many words it misses its target."""
+    cells = cells.sort_values("size")
+    rates, z = _rates(cells, tilt, most), cells["z"].to_numpy()
+    got = (cells["n"] * cells["size"]).to_numpy() * rates
+    moves = np.where(rates < most, got, 0.0)
+    middle = (moves * z).sum() / max(moves.sum(), 1e-300)
+    return pd.DataFrame({"length": [(got * z).sum()], "slope": [(moves * (z - middle) ** 2).sum()],
+                         "off": [abs(got.sum() - cells["target"].iloc[0])]})
+
+
+def balance(cells: DataFrame, whole: float, most: float = MOST_COPIES) -> float:
+    """The tilt. ``cells`` has no (of the source), target, size, n (documents) and z (log size, mean 0 and deviation 1 over words)."""
+    tilt, low, high = 0.0, -np.inf, np.inf
     for _ in range(STEPS):
-        terms = spark.createDataFrame([(i, float(t)) for i, t in enumerate(term)], "no int, term double")
-        rate = _rate(F.col("term"), tilt, most)
-        moves = F.when(rate < most, words * rate).otherwise(0.0)
-        rows = cells.join(terms, "no").groupBy("no").agg(
-            F.sum(words * rate).alias("got"), F.sum(words * rate * F.col("z")).alias("got_z"),
-            F.sum(moves).alias("h"), F.sum(moves * F.col("z")).alias("hz"), F.sum(moves * F.col("z") ** 2).alias("hzz")).collect()
-        got, h, hz = np.zeros(len(sources)), np.zeros(len(sources)), np.zeros(len(sources))
-        for r in rows:
-            got[r.no], h[r.no], hz[r.no] = r.got, r.h, r.hz
-        off = np.where(open_, target - got, 0.0)
-        off_z = -math.fsum(r.got_z for r in rows)
-        whole = max(target.sum(), 1.0)
-        if max(np.abs(off).sum(), abs(off_z)) <= 1e-7 * whole:
-            break
-        # The Hessian is an arrow: solve for the tilt first, then for each source.
-        can = open_ & (h > 0)
-        ratio = np.where(can, hz / np.where(can, h, 1.0), 0.0)
-        inner = math.fsum(r.hzz for r in rows if open_[r.no]) - float((ratio * hz)[can].sum())
-        step = (off_z - float((ratio * off)[can].sum())) / inner if inner > 1e-9 * whole else 0.0
-        step = float(np.clip(step, -0.5, 0.5))
-        term = term + np.where(can, np.clip((off - hz * step) / np.where(can, h, 1.0), -1.0, 1.0), 0.0)
-        tilt += step
-    return term, tilt
-
-
-def _copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
+        r = cells.groupBy("no").applyInPandas(
+            lambda c: _moments(c, tilt, most), "length double, slope double, off double").agg(
+            F.sum("length").alias("length"), F.sum("slope").alias("slope"), F.sum("off").alias("off")).first()
+        if r.off is None:
+            return 0.0
+        if r.off > 1e-6 * whole:
+            raise ArithmeticError(f"the mix misses its targets by {r.off:.0f} words")
+        rise = r.length / whole + tilt  # grows with the tilt, by 1 at least
+        if abs(rise) <= 1e-11:
+            return tilt
+        low, high = (low, tilt) if rise > 0 else (tilt, high)
+        # The root is no further away than the rise.
+        low, high = max(low, tilt - abs(rise)), min(high, tilt + abs(rise))
+        step = tilt - rise / (1 + r.slope / whole)
+        tilt = step if low < step < high else (low + high) / 2
+        if high - low <= 1e-11:
+            return tilt
+    raise ArithmeticError("no tilt balances the mix")
+
+
+def _copies(cells: pd.DataFrame, tilt: float, most: int) -> pd.DataFrame:
     """Whole copies for all documents of each size in one source, longest first."""
     cells = cells.sort_values("size", ascending=False)
     carry, copies = 0.0, []
-    for size, n, rate in zip(cells["size"], cells["n"], cells["rate"]):
+    # Rates are cut to 9 digits, so that the order of a sum cannot change a copy.
+    for size, n, rate in zip(cells["size"], cells["n"], _rates(cells, tilt, most).round(9)):
         want = n * rate * size + carry
         k = min(max(round(want / size), 0), most * n)
         carry = want - k * size
@@ -134,13 +149,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     whole = sum(s.size for s in sources)
     cells = sized.where("size > 0").groupBy("no", "size").agg(F.count("*").alias("n"))
     cells = ws.store(cells, "cells")
-    mean = cells.agg(F.sum(F.col("n") * F.col("size") * F.log("size")).alias("m")).first().m
-    cells = cells.withColumn("z", F.log("size") - F.lit((mean or 0.0) / max(whole, 1)))
-    term, tilt = balance(cells, sources, most)
-    # Rates are cut to 9 digits, so that the order of a sum cannot change a copy.
-    terms = spark.createDataFrame([(i, round(float(t), 9)) for i, t in enumerate(term)], "no int, term double")
-    rated = cells.join(terms, "no").select("no", "size", "n", F.round(_rate(F.col("term"), round(tilt, 9), most), 9).alias("rate"))
-    copies = rated.groupBy("no").applyInPandas(lambda c: _copies(c, most), "no int, size long, n long, copies long")
+    words, log = F.col("n") * F.col("size"), F.log("size")
+    m = cells.agg(F.sum(words * log).alias("one"), F.sum(words * log * log).alias("two")).first()
+    mean = (m.one or 0.0) / max(whole, 1)
+    spread = max((m.two or 0.0) / max(whole, 1) - mean**2, 0.0) ** 0.5
+    z = (log - F.lit(mean)) / F.lit(spread) if spread > 1e-6 else F.lit(0.0)
+    cells = cells.withColumn("z", F.round(z, 12)).join(named.select("no", "target"), "no")
+    tilt = round(balance(cells, max(whole, 1), most), 9)
+    copies = cells.groupBy("no").applyInPandas(lambda c: _copies(c, tilt, most), "no int, size long, n long, copies long")
     copies = ws.store(copies, "copies")
 
     # Documents of one size in one source differ by one copy at most; a rank decides who gets it.

@@ -46,6 +46,21 @@ def test_mix_keeps_the_length_of_texts(spark):
     assert sum(r.copies for r in short) / len(short) <= sum(r.copies for r in long) / len(long)
 
 
+def test_sources_of_very_different_lengths_meet_their_targets(spark):
+    # Books, short messages and web pages with 20%, 20% and 60% of all words; the texts are made up.
+    rows = [(i, "w " * 20_000, "a", None, None) for i in range(5)]
+    rows += [(1000 + i, "w " * 10, "b", None, None) for i in range(10_000)]
+    rows += [(20_000 + i, "w " * (150 if i % 5 else 600), "c", None, None) for i in range(1250)]
+    got = mixing.mix_sources(_docs(spark, rows)).collect()
+    for first, last, share in ((0, 1000, 0.6), (1000, 20_000, 0.8 / 3), (20_000, 30_000, 0.4 / 3)):
+        part = [r for r in got if first <= r.doc_id < last]
+        assert abs(part[0].target - share * 500_000) < 1
+        assert abs(sum(r.taken for r in part) - part[0].target) <= 75
+    pages = [r for r in got if r.doc_id >= 20_000]
+    rate = lambda size: sum(r.taken for r in pages if r["size"] == size) / sum(r["size"] for r in pages if r["size"] == size)
+    assert rate(600) > 0.5 * rate(150)
+
+
 def test_no_documents(spark):
     assert mixing.mix_sources(_docs(spark, [])).collect() == []
     assert [r.taken for r in mixing.mix_sources(_docs(spark, [(1, None, "a", None, None)])).collect()] == [0]
