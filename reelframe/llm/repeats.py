@@ -91,7 +91,9 @@ def _with_twin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted rows, those whose hash another document has too.
 
     The first and last hash of a partition may go on in the next one. Their
-    rows come out as open, to be settled among the few rows of all edges.
+    rows come out as open, to be settled among the few rows of all edges. Where
+    several documents have such a hash, a row of two of them is a witness for
+    rows of either one beyond the edge.
     """
     schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("open", pa.bool_())])
 
@@ -102,7 +104,7 @@ def _with_twin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: pa.RecordBatch | None = None  # rows of the last hash while only one document has it
     known = first = None  # a hash that several documents are known to have; the partition's first hash
-    last = None
+    pair: pa.RecordBatch | None = None  # rows of two documents that have the known hash
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -117,16 +119,20 @@ def _with_twin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first is None:
             first = hashes[0]
             yield out(batch, np.arange(len(hashes)) < 1, True)  # a witness for the partition before
+        if hashes[0] == first and several[0] and hashes[0] != known:
+            yield out(batch, np.arange(len(hashes)) == ends[0] - 1, True)  # and one of another document
         sizes = ends - starts
         keep = np.repeat(several, sizes)
         yield out(batch, keep, False)
         if hashes[0] == first and not several[0] and len(starts) > 1:
             yield out(batch, np.arange(len(hashes)) < ends[0], True)
+        if several[-1] and hashes[-1] != known:
+            pair = batch.take(pa.array([starts[-1], len(hashes) - 1]))
         known = hashes[-1] if several[-1] else None
         held = None if several[-1] else batch.slice(starts[-1])
-        last = batch.slice(len(hashes) - 1)
-    if last is not None:
-        yield out(last if held is None else held, np.ones(1 if held is None else held.num_rows, bool), True)
+    rest = pair if held is None else held
+    if rest is not None:
+        yield out(rest, np.ones(rest.num_rows, bool), True)
 
 
 def _repeated(ws: tables.Workspace, rows: DataFrame, step: str) -> DataFrame:

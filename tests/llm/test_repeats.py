@@ -52,5 +52,21 @@ def test_equals_brute_force(spark, partitions):
     assert covered == _brute(rows, 50)
 
 
+@pytest.mark.parametrize("sizes", [(60, 3000), (3000, 60)])
+def test_long_runs_of_one_word_are_found_whole(spark, sizes):
+    # All windows have one hash, and those of the long text spread over several partitions.
+    # Two equal random texts put other hashes before and after it.
+    rnd = random.Random(2)
+    other = " ".join(str(rnd.random()) for _ in range(3000))
+    texts = ["la " * n for n in sizes] + [other, other]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = repeats.repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, got)) == [(i, 0, n) for i, n in enumerate([*sizes, 3000, 3000])]
+
+
 def test_no_documents(spark):
     assert repeats.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
