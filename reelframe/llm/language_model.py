@@ -9,8 +9,9 @@ anew while all others stay, and predictions are averaged over sweeps.
 
 Texts are packed into blocks of some megabytes. A block asks for each distinct
 pair of context and word once. The pairs of a word meet in one bucket, where
-counts over the whole corpus are added up and seated; the answers go back to the
-blocks. So what is shuffled grows with distinct pairs per block, not with words.
+counts over the whole corpus are added up. Before each sweep the totals of all
+restaurants are summed over all buckets, so that scores do not depend on how many
+buckets there are. The answers go back to the blocks. So what is shuffled grows with distinct pairs per block, not with words.
 """
 
 from __future__ import annotations
@@ -115,48 +116,94 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
     return count
 
 
-def _sampled(keys: np.ndarray, counts: np.ndarray, buckets: int, seed: int) -> dict[str, np.ndarray]:
-    """Seat one bucket of words. Restaurants' totals are taken to be as in this bucket, a hash sample of all words."""
-    rng = np.random.default_rng(seed)
-    context = (keys & np.uint64(0xFF)).astype(np.int64)
-    _, word = np.unique(keys >> np.uint64(8), return_inverse=True)
-    n_words = word.max() + 1
-    total = np.bincount(word, counts, n_words)
-    known = max(int((total > 0).sum()) * buckets, 1)
-    tables_ = np.minimum(counts, 1)
-    parent = np.minimum(total, 1)
-    sums = {k: np.zeros(n) for k, n in (("own", len(keys)), ("parent", n_words), ("tables", CONTEXTS), ("customers", 1), ("roots", 1))}
-    for sweep in range(BURN_IN + SWEEPS):
-        guests = np.bincount(word, tables_, n_words)  # each table sends one customer to the parent
-        everyone = guests.sum() * buckets
-        root_new = ROOT_STRENGTH + ROOT_DISCOUNT * parent.sum() * buckets
-        parent = seat(guests.astype(np.int64), np.full(n_words, root_new / known), ROOT_DISCOUNT, rng)
-        chance = (guests - ROOT_DISCOUNT * parent + root_new / known) / (everyone + ROOT_STRENGTH)
-        open_ = np.bincount(context, tables_, CONTEXTS) * buckets
-        tables_ = seat(counts, (STRENGTH + DISCOUNT * open_[context]) * chance[word], DISCOUNT, rng)
-        if sweep >= BURN_IN:
-            guests = np.bincount(word, tables_, n_words)
-            sums["own"] += counts - DISCOUNT * tables_
-            sums["parent"] += guests - ROOT_DISCOUNT * np.minimum(parent, guests)
-            sums["tables"] += np.bincount(context, tables_, CONTEXTS)
-            sums["customers"] += guests.sum()
-            sums["roots"] += np.minimum(parent, guests).sum()
-    out = {k: v / SWEEPS for k, v in sums.items()}
-    return out | {"word": word, "total": total, "seen": np.bincount(context, counts, CONTEXTS), "known": np.array([(total > 0).sum()])}
+_PARTS = ("counts", "tables", "parents", "all_tables", "all_parents", "all_guests")
+_SEATS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), *((p, pa.binary()) for p in _PARTS), ("sums", pa.list_(pa.float64()))])
+_SEATS_DDL = "bucket long, keys binary, " + ", ".join(f"{p} binary" for p in _PARTS) + ", sums array<double>"
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """As _packed, but small in memory too: most numbers are 0 or 1."""
+    return len(numbers).to_bytes(8, "little") + pa.compress(_packed(numbers), "lz4", asbytes=True)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    size = 4 * int.from_bytes(data[:8], "little")
+    return _unpacked(pa.decompress(data[8:], size, "lz4", asbytes=True)).astype(np.int64)
+
+
+def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and number of the word of each sorted key."""
+    word = keys >> np.uint64(8)
+    return (keys & np.uint64(0xFF)).astype(np.int64), np.cumsum(np.append(False, word[1:] != word[:-1]))
+
+
+def _seats(bucket: int, keys: np.ndarray, parts: dict[str, np.ndarray]) -> dict:
+    """Seating of one bucket of words, with what it adds to the totals of all restaurants."""
+    context, word = _split(keys)
+    counts, taken = parts["counts"], parts["tables"]
+    sums = [np.bincount(context, taken, CONTEXTS), np.bincount(context, counts, CONTEXTS),
+            [taken.sum(), parts["parents"].sum(), (np.bincount(word, counts) > 0).sum()]]
+    return {"bucket": bucket, "keys": keys.tobytes(), "sums": np.concatenate(sums).tolist()} | {p: _squeezed(parts[p]) for p in _PARTS}
+
+
+def _added_up(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one bucket over all blocks; each dish begins with one table."""
+    keys, index = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]), return_inverse=True)
+    learned = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
+    counts = np.bincount(index, learned, len(keys)).astype(np.int64)
+    _, word = _split(keys)
+    none = np.zeros(word[-1] + 1, np.int64)
+    parts = {"counts": counts, "tables": np.minimum(counts, 1), "parents": np.minimum(np.bincount(word, counts), 1),
+             "all_tables": np.zeros(len(keys), np.int64), "all_parents": none, "all_guests": none}
+    return pa.Table.from_pylist([_seats(asked.column("bucket")[0].as_py(), keys, parts)], schema=_SEATS)
+
+
+def _sweep(batches: Iterator[pa.RecordBatch], sums: np.ndarray, sweep: int) -> Iterator[pa.RecordBatch]:
+    """Seat all customers anew, given the totals of all restaurants."""
+    open_, (everyone, roots, known) = sums[:CONTEXTS], sums[2 * CONTEXTS :]
+    new = (ROOT_STRENGTH + ROOT_DISCOUNT * roots) / max(known, 1)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            rng = np.random.default_rng([row["bucket"], sweep])
+            keys = np.frombuffer(row["keys"], np.uint64)
+            context, word = _split(keys)
+            s = {p: _restored(row[p]) for p in _PARTS}
+            guests = np.bincount(word, s["tables"]).astype(np.int64)  # each table sends one customer to the parent
+            parents = seat(guests, np.full(len(guests), new), ROOT_DISCOUNT, rng)
+            chance = (guests - ROOT_DISCOUNT * parents + new) / (everyone + ROOT_STRENGTH)
+            s["tables"] = seat(s["counts"], (STRENGTH + DISCOUNT * open_[context]) * chance[word], DISCOUNT, rng)
+            guests = np.bincount(word, s["tables"]).astype(np.int64)
+            s["parents"] = np.minimum(parents, guests)
+            if sweep >= BURN_IN:
+                s["all_tables"] += s["tables"]
+                s["all_parents"] += s["parents"]
+                s["all_guests"] += guests
+            yield pa.RecordBatch.from_pylist([_seats(row["bucket"], keys, s)], schema=_SEATS)
+
+
+def _totals(seats: DataFrame) -> np.ndarray:
+    """Over all buckets: tables and customers of each context, then customers and tables of the parent, and known words."""
+    whole = np.zeros(2 * CONTEXTS + 3)
+    for r in seats.select(F.posexplode("sums").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
+        whole[r.i] = r.x  # a fixed number of rows
+    return whole
 
 
 _ANSWERS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("contexts", pa.binary()), ("own", pa.binary()), ("word", pa.binary()),
-                      ("parent", pa.binary()), ("total", pa.binary()), ("sums", pa.list_(pa.float64()))])
+                      ("parent", pa.binary()), ("total", pa.binary())])
 
 
-def _answers(asked: pa.Table, buckets: int) -> pa.Table:
-    """Add up and seat all pairs of one bucket; answer every block in the order in which it asked."""
-    asked = asked.sort_by("block")
+def _answers(asked: pa.Table, seats: pa.Table) -> pa.Table:
+    """Answer every block in the order in which it asked, by the mean of the sampled seatings of one bucket."""
     lists = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
-    keys, index = np.unique(np.concatenate(lists), return_inverse=True)
-    learned = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
-    bucket = asked.column("bucket")[0].as_py()
-    s = _sampled(keys, np.bincount(index, learned, len(keys)).astype(np.int64), buckets, bucket)
+    row = seats.to_pylist()[0]
+    keys, bucket = np.frombuffer(row["keys"], np.uint64), row["bucket"]
+    _, words_ = _split(keys)
+    p = {p: _restored(row[p]) for p in _PARTS}
+    s = {"word": words_, "total": np.bincount(words_, p["counts"]), "own": p["counts"] - DISCOUNT * p["all_tables"] / SWEEPS,
+         "parent": (p["all_guests"] - ROOT_DISCOUNT * p["all_parents"]) / SWEEPS}
+    index = np.searchsorted(keys, np.concatenate(lists))
     rows, at = [], 0
     for block, own in zip(asked.column("block").to_pylist(), lists):
         part = index[at : at + len(own)]
@@ -164,8 +211,6 @@ def _answers(asked: pa.Table, buckets: int) -> pa.Table:
         ids, word = np.unique(s["word"][part], return_inverse=True)
         rows.append({"block": block, "bucket": bucket, "contexts": (own & np.uint64(0xFF)).astype(np.uint8).tobytes(),
                      "own": s["own"][part].astype(np.float32).tobytes(), "word": _packed(word), "parent": s["parent"][ids].astype(np.float32).tobytes(), "total": _packed(s["total"][ids])})
-    sums = np.concatenate([s[k] for k in ("tables", "seen", "customers", "roots", "known")])
-    rows.append({"block": -1, "bucket": bucket, "sums": sums.tolist()})
     return pa.Table.from_pylist(rows, schema=_ANSWERS)
 
 
@@ -215,15 +260,19 @@ def text_scores(docs: DataFrame, trains: Column) -> DataFrame:
     blocks = ws.store(docs.mapInArrow(
         lambda it: _blocks(it, buckets), "block long, bucket long, keys binary, counts binary, doc_ids array<long>"), "blocks")
     asked = blocks.where("bucket >= 0").select("block", "bucket", "keys", "counts")
-    answers = ws.store(asked.groupBy("bucket").applyInArrow(
-        lambda t: _answers(t, buckets),
-        "block long, bucket long, contexts binary, own binary, word binary, parent binary, total binary, sums array<double>"), "answers")
-    sums = answers.where("block < 0").select(F.posexplode("sums").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
-    whole = np.zeros(2 * CONTEXTS + 3)
-    for r in sums.collect():  # a fixed number of rows
-        whole[r.i] = r.x
+    seats = ws.store(asked.groupBy("bucket").applyInArrow(_added_up, _SEATS_DDL), "seats0")
+    sums, whole = _totals(seats), np.zeros(2 * CONTEXTS + 3)
+    for sweep in range(BURN_IN + SWEEPS):
+        seats = ws.store(seats.mapInArrow(lambda it: _sweep(it, sums, sweep), _SEATS_DDL), f"seats{sweep + 1}")
+        ws.drop(f"seats{sweep}")
+        sums = _totals(seats)
+        if sweep >= BURN_IN:
+            whole += sums / SWEEPS
+    answers = ws.store(asked.drop("counts").groupBy("bucket").cogroup(seats.drop("sums").groupBy("bucket")).applyInArrow(
+        _answers, "block long, bucket long, contexts binary, own binary, word binary, parent binary, total binary"), "answers")
+    ws.drop(f"seats{BURN_IN + SWEEPS}")
     return blocks.where("bucket < 0").select("block", "keys", "counts", "doc_ids").groupBy("block").cogroup(
-        answers.where("block >= 0").drop("sums").groupBy("block")).applyInArrow(
+        answers.groupBy("block")).applyInArrow(
         lambda block, answer: _scores(block, answer, whole),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

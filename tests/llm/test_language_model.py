@@ -61,6 +61,19 @@ def test_contexts_beat_single_words_on_unseen_texts(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
+    # Half of all words are "the", after many contexts; "9" is a context never seen.
+    rnd = random.Random(9)
+    word = lambda: rnd.choice("bcdfg") + rnd.choice("hjklm") + rnd.choice("abcdfghijklmnopqrstuvwxyz")
+    train = [" ".join(f"{word()} the" for _ in range(20)) for _ in range(150)]
+    scores = []
+    for size in (1 << 20, 1500):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
+        got = _score(spark, train, ["9 the", "9 9"])
+        scores.append(got[10_000].score - got[10_001].score)
+    assert abs(scores[0] - scores[1]) < 0.1, scores
+
+
 def test_seating_opens_as_many_tables_as_one_by_one():
     rng = np.random.default_rng(3)
     def slowly(n, pull):
