@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.numeric import seeded_uniform
+from reelframe.operators.cell_trees import Cells, bin_edges, cell_of, cell_sums, no_cells, predictions
 from reelframe.operators.ensemble import oof_predict
 from reelframe.operators.search import fold_mse, mark_best, parallel_map, run_search
 from reelframe.operators.splits import fold_of, holdout_flag
-from reelframe.operators.trees import BOOSTERS, leafwise_booster, regularized_booster, shallow_booster
+from reelframe.operators.trees import BOOSTERS, leafwise_booster, regularized_booster
 from reelframe.plans.modeling import BASE_FEATURES, SEED, base_features
 from reelframe.session import new_work_path
 from reelframe.sources.store import write_stack
@@ -29,7 +30,8 @@ LEAFWISE_SETTINGS = {"learning_rate": 0.1, "n_estimators": 60, "max_depth": 3, "
                      "subsample": 0.9, "colsample_bytree": 1.0, "min_child_samples": 20}
 REGULARIZED_SETTINGS = {"gamma": 0.1, "max_depth": 3, "learning_rate": 0.1, "min_child_weight": 5,
                         "subsample": 0.8, "colsample_bytree": 1.0, "n_estimators": 50}
-SHALLOW_SETTINGS = {"iterations": 800, "learning_rate": 0.03, "depth": 3}
+SHALLOW_SETTINGS = {"learning_rate": 0.01, "depth": 3, "l2": 9.0}
+SHALLOW_TREES, SHALLOW_BINS = 1000, 32
 # The leaf-wise search space.
 LEAFWISE_SPACE = {
     "learning_rate": ("uniform", 0.01, 0.40),
@@ -70,7 +72,28 @@ def regularized_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shallow_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric-depth booster settings on numeric input, 30% holdout."""
-    return _holdout_fit(spark, data_dir, shallow_booster(SHALLOW_SETTINGS, SEED))
+    df, edges, cells = _shallow_cells(spark, data_dir)
+    predicted = predictions(cells[0], len(BASE_FEATURES), SHALLOW_BINS, [SHALLOW_TREES], **SHALLOW_SETTINGS)[SHALLOW_TREES]
+    # One row per cell of the grid, whose size is fixed.
+    grid = spark.createDataFrame(list(enumerate(predicted.tolist())), "cell int, pred double")
+    held = df.where("holdout = 1").withColumn("cell", cell_of(BASE_FEATURES, edges, SHALLOW_BINS))
+    return held.join(F.broadcast(grid), "cell").select("id", "y", "pred")
+
+
+def _shallow_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[list[float]], dict[int, Cells]]:
+    """Training films with their holdout flag, the bins of the base features, and the cell sums of both sides."""
+    df = base_features(spark, data_dir)[0].withColumn("holdout", holdout_flag(F.col("id"), 0.3, SEED))
+    edges = bin_edges(df.where("holdout = 0"), BASE_FEATURES, SHALLOW_BINS)
+    cells = cell_sums(df, BASE_FEATURES, "y", edges, SHALLOW_BINS, "holdout")
+    return df, edges, {side: cells.get(side, no_cells(len(BASE_FEATURES), SHALLOW_BINS)) for side in (0, 1)}
+
+
+def shallow_iteration_curve(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = (1000, 3000, 6000)) -> DataFrame:
+    """Holdout error of one symmetric-depth ensemble after its first so many trees."""
+    _, _, cells = _shallow_cells(spark, data_dir)
+    curve = predictions(cells[0], len(BASE_FEATURES), SHALLOW_BINS, list(trees), **SHALLOW_SETTINGS)
+    return spark.createDataFrame([(t, int(cells[1].n.sum()), cells[1].error(curve[t])) for t in trees],
+                                 "trees int, n_holdout long, holdout_rmse double")
 
 
 def search_trial_log(spark: SparkSession, data_dir: str, trials: int = 6, stop_after: int = 3,
