@@ -10,6 +10,8 @@ A cell that is not a valid list of records parses to ``NULL`` and is counted by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,16 +45,24 @@ _JSON_OPTIONS = {
 }
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is mentioned."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def python_list_to_json(text: Column) -> Column:
     """Rewrite Python list text into JSON text that ``from_json`` accepts."""
     out = F.regexp_replace(text, _BARE_WORDS, "$1null")
     out = F.regexp_replace(out, _HEX_ESCAPE, "$1\\\\u00")
     out = F.regexp_replace(out, _WIDE_ESCAPE, "$1\\\\u")
     out = F.regexp_replace(out, _LAST_COMMA, "]")
-    parts = F.split(out, _FAR_ESCAPE)
     letter = lambda p: F.concat(F.decode(F.unhex(F.substring(p, 1, 8)), "UTF-32"), F.substr(p, F.lit(9)))
-    spelled = F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), letter), ""))
-    return F.when(out.contains("\\U"), spelled).otherwise(out)
+
+    def spelled(text: Column) -> Column:
+        parts = F.split(text, _FAR_ESCAPE)
+        return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), letter), ""))
+
+    return once(out, lambda text: F.when(text.contains("\\U"), spelled(text)).otherwise(text))
 
 
 def parse_records(text: Column, fields: list[str] | tuple[str, ...]) -> Column:

@@ -32,14 +32,11 @@ def list_token_records(pairs: dict[str, str]) -> Column:
 
 
 def list_tokens_long(df: DataFrame, pairs: dict[str, str], keep: list[str] | None = None) -> DataFrame:
-    """One row per (film, list column, record with a token), de-duplicated by
-    (id, column_name, position) after the explode, so repeated film rows are
-    removed on the narrow form."""
+    """One row per (film, list column, record with a token). Repeated film rows
+    are removed while each still holds its tokens in one array."""
     keep = keep or []
-    out = df.select("id", *keep, F.explode(list_token_records(pairs)).alias("t")).select(
-        "id", *keep, "t.column_name", "t.position", "t.token"
-    )
-    out = out.dropDuplicates(["id", "column_name", "position"])
+    films = df.select("id", *keep, list_token_records(pairs).alias("t")).dropDuplicates(["id"])
+    out = films.select("id", *keep, F.explode("t").alias("t")).select("id", *keep, "t.column_name", "t.position", "t.token")
     return out.withColumn("feature", F.concat(F.col("column_name"), F.lit("="), F.col("token")))
 
 
@@ -98,21 +95,13 @@ def list_parse_report(df: DataFrame, pairs: dict[str, str], key: str = "id") ->
     that narrow form; one aggregate then sums them. Failed cells are counted,
     never dropped silently.
     """
-    flags = []
-    for c, f in pairs.items():
-        recs = parse_records(F.col(c), [f])
-        flags += [
-            F.col(c).isNotNull().cast("long").alias(f"{c}__cells"),
-            recs.isNotNull().cast("long").alias(f"{c}__parsed"),
-            F.coalesce((F.size(recs) == 0).cast("long"), F.lit(0)).alias(f"{c}__empty"),
-            (F.col(c).isNotNull() & recs.isNull()).cast("long").alias(f"{c}__failed"),
-            F.coalesce(F.size(recs).cast("long"), F.lit(0)).alias(f"{c}__records"),
-        ]
-    per_row = df.select(key, *flags).dropDuplicates([key])
-    metrics = ("cells", "parsed", "empty", "failed", "records")
-    stats = per_row.agg(*[
-        F.coalesce(F.sum(f"{c}__{m}"), F.lit(0)).cast("long").alias(f"{c}__{m}") for c in pairs for m in metrics
-    ])
+    # One number per cell says it all: its records, -1 if it failed to parse, null if there was none.
+    found = [F.when(F.col(c).isNotNull(), F.coalesce(F.size(parse_records(F.col(c), [f])), F.lit(-1))).alias(c) for c, f in pairs.items()]
+    per_row = df.select(key, *found).dropDuplicates([key])
+    metrics = {"cells": lambda n: n.isNotNull(), "parsed": lambda n: n >= 0, "empty": lambda n: n == 0, "failed": lambda n: n < 0}
+    stats = per_row.agg(*[F.count_if(test(F.col(c))).alias(f"{c}__{m}") for c in pairs for m, test in metrics.items()], *[
+        F.coalesce(F.sum(F.greatest(F.col(c), F.lit(0))), F.lit(0)).cast("long").alias(f"{c}__records") for c in pairs])
+    metrics = [*metrics, "records"]
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{m}").alias(m) for m in metrics])
         for c in pairs

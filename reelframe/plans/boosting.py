@@ -8,12 +8,13 @@ import logging
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.numeric import seeded_uniform
 from reelframe.operators.cell_trees import Cells, bin_edges, cell_of, cell_sums, no_cells, predictions
 from reelframe.operators.ensemble import oof_predict
+from reelframe.operators.importance import shuffled_importance
 from reelframe.operators.search import fold_mse, mark_best, parallel_map, run_search
 from reelframe.operators.splits import fold_of, holdout_flag
 from reelframe.operators.trees import BOOSTERS, leafwise_booster, regularized_booster
@@ -134,42 +135,12 @@ def best_of_restarts(spark: SparkSession, data_dir: str, restarts: int = 10, rel
     return spark.createDataFrame(out, "restart int, seed long, valid_rmse double, chosen int")
 
 
-def permuted_variants(df: DataFrame, features: list[str], repeats: int, seed: int, buckets: int = 64) -> DataFrame:
-    """Every (feature, repeat) variant of ``df`` with that feature's values
-    shuffled across rows. Rows are shuffled inside ``buckets`` random groups, the
-    same number at any size, so no single task holds all rows."""
-    base = df.withColumn("__b", F.floor(seeded_uniform(F.col("id"), seed, "bucket") * buckets))
-    variants = []
-    for f in features:
-        for r in range(repeats):
-            salt = f"{f}:{r}"
-            w_src = Window.partitionBy("__b").orderBy(seeded_uniform(F.col("id"), seed, "src" + salt), "id")
-            w_dst = Window.partitionBy("__b").orderBy("id")
-            src = base.select("__b", F.row_number().over(w_src).alias("__r"), F.col(f).alias("__v"))
-            dst = base.withColumn("__r", F.row_number().over(w_dst))
-            v = dst.join(src, on=["__b", "__r"]).withColumn(f, F.col("__v")).drop("__v", "__r", "__b")
-            variants.append(v.withColumn("feature", F.lit(f)).withColumn("repeat", F.lit(r)))
-    out = variants[0]
-    for v in variants[1:]:
-        out = out.unionByName(v)
-    return out
-
-
-def _r2(scored: DataFrame, by: list[str]) -> DataFrame:
-    return scored.groupBy(*by).agg(
-        (F.lit(1.0) - F.sum(F.pow(F.col("prediction") - F.col("label"), 2))
-         / (F.var_pop("label") * F.count(F.lit(1)))).alias("r2"))
-
-
 def permutation_importance_table(model, df: DataFrame, features: list[str], repeats: int = 5,
                                  seed: int = SEED) -> DataFrame:
-    """Mean and population spread of the R² lost when each feature column is
-    shuffled; every variant is scored in one transform and one aggregate."""
-    base_r2 = _r2(model.transform(assembled(df, features)).withColumn("k", F.lit(1)), ["k"]).first()["r2"]
-    variants = permuted_variants(df.select("id", "label", *features), features, repeats, seed)
-    scored = model.transform(assembled(variants, features))
-    per = _r2(scored, ["feature", "repeat"]).withColumn("loss", F.lit(base_r2) - F.col("r2"))
-    return per.groupBy("feature").agg(F.avg("loss").alias("mean"), F.stddev_pop("loss").alias("std"))
+    """Mean and population spread of the R² lost when each feature column is shuffled over all rows."""
+    rows = df.select("id", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
+    lost = shuffled_importance(model, rows, list(range(len(features))), repeats, seed)
+    return lost.select(F.get(F.lit(features), F.col("place")).alias("feature"), "mean", "std")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.lists import LIST_FIELDS, TOP_K, parse_records
+from reelframe.functions.lists import LIST_FIELDS, TOP_K, parse_records, record_tokens
 from reelframe.operators.lists import (
     indicators_long,
     distinct_tokens,
@@ -18,6 +18,7 @@ from reelframe.operators.lists import (
     top_k_vocabulary,
     vocabulary,
 )
+from reelframe.session import new_work_path
 from reelframe.sources.films import distinct_films, films
 
 # Every list column the parse report covers, with the field it reads.
@@ -67,13 +68,20 @@ def genre_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """0/1 indicators for the top-k tokens of each capped list column, all
-    generated from one pass over the parsed token sets."""
+    """0/1 indicators for the top-k tokens of each capped list column. Cells are
+    parsed once, into a narrow table that the vocabulary and the indicators read."""
     capped = {c: LIST_FIELDS[c] for c in TOP_K}
     df = films(spark, data_dir, list(capped), dedupe=False)
-    top = top_k_vocabulary(vocabulary(list_tokens_long(df, capped)), TOP_K)
+    path = new_work_path(spark, "list-tokens")
+    distinct_films(df.select("id", *[record_tokens(parse_records(F.col(c), [f]), f).alias(c) for c, f in capped.items()])).write.parquet(path)
+    sets = spark.read.parquet(path)
+    def named(column: str):
+        return lambda t: F.struct(F.lit(column).alias("column_name"), t.alias("token"))
+
+    held = F.concat(*[F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), named(c)) for c in capped])
+    tokens = sets.select("id", F.explode(held).alias("t")).select("id", "t.*")
+    top = top_k_vocabulary(vocabulary(tokens), TOP_K)
     kept = sorted((r["column_name"], r["token"]) for r in top.select("column_name", "token").collect())
-    sets = _token_sets(df, capped)
     cells = F.array(*[
         F.struct(
             F.lit(f"{c}={t}").alias("feature"),
