@@ -40,7 +40,7 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text in one block, and chunks worked on at once; both bound memory, not the result.
 BLOCK_BYTES, PIECE_CHUNKS = 16 << 20, 1 << 19
 #: Chunks remembered by a worker; beyond that, those met only once are forgotten.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 MARKS = b",.;:!?"
 
