@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from reelframe.functions.lists import LIST_FIELDS, list_size, parse_records
 from reelframe.functions.numeric import ln_positive, log1p_safe
 
+#: Characters by which long cells are compared before their whole text is fetched.
+HEAD = 200
+
 
 def fit_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Mean of the non-null values of each column, in one job."""
@@ -29,22 +32,31 @@ def impute_mean(df: DataFrame, cols: list[str], means: dict[str, float | None] |
     )
 
 
-def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
-    """Commonest non-null text per column; ties go to the smallest text.
+def fit_modes(df: DataFrame, cols: list[str], key: str | None = None) -> dict[str, str | None]:
+    """Commonest non-null text per column; ties go to the smallest text. With
+    ``key``, rows that share it are copies and count once.
 
-    All columns are unpivoted into one (column, value) stream and counted in one
-    aggregate, so a hot value is combined map-side before any shuffle.
+    Long cells are counted by digest and compared by their first characters, so
+    no shuffle carries whole cells. Only where a long text wins is it fetched,
+    among the few that begin alike.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("cell")
-    ).select("cell.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").count()
-    best = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("count")).alias("neg_count"), F.col("value"))).alias("mode")
-    )
-    found = {r["column_name"]: r["mode"] for r in best.collect()}
+    def brief(c: str) -> Column:
+        value = F.col(c).cast("string")
+        long = F.length(value) > HEAD
+        return F.when(value.isNotNull(), F.struct(
+            F.lit(c).alias("column_name"), F.substring(value, 1, HEAD).alias("head"), long.alias("long"), F.when(long, F.md5(value)).alias("digest")))
+
+    rows = df.select(*([key] if key else []), F.array(*map(brief, cols)).alias("cells"))
+    rows = rows.dropDuplicates([key]) if key else rows
+    cells = rows.select(F.explode("cells").alias("cell")).where("cell is not null").select("cell.*")
+    counts = cells.groupBy("column_name", "head", "long", "digest").agg((-F.count(F.lit(1))).alias("n"))
+    # Of texts that begin alike, one that ends there is the smallest.
+    best = counts.groupBy("column_name").agg(F.min(F.struct("n", "head", "long")).alias("b")).select("column_name", "b.*").collect()
+    found = {r.column_name: r["head"] for r in best}
+    for r in (r for r in best if r.long):
+        tied = counts.where((F.col("column_name") == r.column_name) & (F.col("n") == r.n) & (F.col("head") == r["head"]) & F.col("long"))
+        alike = df.select(F.col(r.column_name).alias("value")).where(F.substring("value", 1, HEAD) == r["head"])
+        found[r.column_name] = alike.join(tied.select("digest"), F.md5("value") == F.col("digest"), "left_semi").agg(F.min("value")).first()[0]
     return {c: found.get(c) for c in cols}
 
 

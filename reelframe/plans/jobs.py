@@ -6,8 +6,9 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def choose_alpha(train: DataFrame, alphas: tuple[float, ...] = ENTRY_ALPHAS, k:
     return min(alphas, key=lambda a: (total[a], -a))
 
 
+def entry_model(spark: SparkSession, data_dir: str) -> tuple[LinearRegressionModel, DataFrame, list[str]]:
+    """The L1 model behind ``predict_test_revenue``, its feature table and the features' names."""
+    table, state = film_feature_table(spark, data_dir, "log")
+    data = assemble(table).select("id", "split", "label", "features")
+    train = data.where(F.col("split") == "train")
+    return lasso_estimator(choose_alpha(train)).fit(train), data, state.features
+
+
 def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every unlabelled film: the default recipe's features (side
     ratings joined, fitted over both splits, scaled to [0, 1]), an L1 model on
@@ -59,13 +68,22 @@ def predict_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     films. The penalty is chosen by cross-validation on the training films.
     List cells that are no valid list count as empty; the recipe's state says
     how many there were."""
-    table, _ = film_feature_table(spark, data_dir, "log")
-    data = assemble(table).select("id", "split", "label", "features")
-    train = data.where(F.col("split") == "train")
-    model = lasso_estimator(choose_alpha(train)).fit(train)
+    model, data, _ = entry_model(spark, data_dir)
     return predicted_revenue(model, data)
 
 
+def explain_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each test film's prediction by
+    ``predict_test_revenue``, on the log scale, against a film whose feature is
+    the mean of the training films. Features without effect have no row."""
+    model, data, names = entry_model(spark, data_dir)
+    means = data.where((F.col("split") == "train") & F.col("label").isNotNull()).agg(Summarizer.mean(F.col("features"))).first()[0]
+    used = F.array(*[F.struct(F.lit(i + 1).alias("place"), F.lit(names[i]).alias("feature"), F.lit(float(w)).alias("weight"), F.lit(float(means[i])).alias("mean"))
+                     for i, w in enumerate(model.coefficients.toArray()) if w]).cast("array<struct<place:int,feature:string,weight:double,mean:double>>")
+    films = data.where(F.col("split") == "test").select("id", vector_to_array("features").alias("x"), F.explode(used).alias("u"))
+    return films.select("id", "u.feature", (F.col("u.weight") * (F.element_at("x", F.col("u.place")) - F.col("u.mean"))).alias("contribution")).where("contribution != 0")
+
+
 # The L1 search space: 12 log-spaced penalties, intercept, normalisation.
 LASSO_SPACE = {
     "alpha": ("log_grid", 1e-2, 1e3, 12),
