@@ -1,17 +1,17 @@
 """A hierarchical Pitman-Yor model of words, and the probability of every text under it.
 
-A word's context is the last letter of the word before it, which tells languages
-and word classes apart while the number of contexts stays fixed. Each context is
-a restaurant; all of them share the restaurant of single words as their parent,
-whose own parent gives every known word, and unknown words together, the same
-chance. Seatings are sampled by Gibbs sweeps that seat the customers of a dish
-anew while all others stay, and predictions are averaged over sweeps.
-
-Texts are packed into blocks of some megabytes. A block asks for each distinct
-pair of context and word once. The pairs of a word meet in one bucket, where
-counts over the whole corpus are added up. Before each sweep the totals of all
-restaurants are summed over all buckets, so that scores do not depend on how many
-buckets there are. The answers go back to the blocks. So what is shuffled grows with distinct pairs per block, not with words.
+Each word is a restaurant for the words that follow it. All of these share the
+restaurant of single words as their parent, whose own parent gives every known
+word, and unknown words together, the same chance. Seatings are sampled by
+Gibbs sweeps: all customers of a pair of words are seated anew, given the
+tables that the last sweep left in its context and in the parent. Predictions
+are averaged over several seatings of the last sweep.
+
+Texts are packed into blocks of some megabytes. A block asks for each of its
+distinct words and pairs once, in rows that hold all those of one bucket.
+Buckets are ranges of hashes, of words or of pairs, so a frequent word or
+context adds one entry per block to them and not all of its occurrences. There
+are never more rows than distinct pairs per block, however many buckets.
 """
 
 from __future__ import annotations
@@ -20,81 +20,135 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from reelframe.llm import tables
-from reelframe.llm.words import slices, word_hashes, words
+from reelframe.llm.words import mix, slices, word_hashes, words
 
 BLOCK_BYTES = 12 << 20
 DISCOUNT, STRENGTH = 0.7, 20.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 10.0
-BURN_IN, SWEEPS = 2, 3
-CONTEXTS = 256
+
+#: Sweeps over all restaurants, and seatings drawn in each, whose mean counts.
+SWEEPS, DRAWS = 2, 3
+
+#: Before the first sweep a context with n customers is taken to have n to this power tables.
+FIRST_TABLES = 0.85
+
+#: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0xE7D << 8)
 
 #: Smoothing of the plain unigram score.
 ADD = 0.1
 
+#: Rows between blocks and buckets: numbers in the order of the hashes asked for.
+_ROWS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("parts", pa.list_(pa.binary())), ("sums", pa.list_(pa.float64()))])
+_ROWS_DDL = "block long, bucket long, parts array<binary>, sums array<double>"
+_BLOCKS = pa.schema([("block", pa.int64()), ("parts", pa.list_(pa.binary())), ("doc_ids", pa.list_(pa.int64()))])
 
-def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all tokens, each text closed by an end, and where each text starts.
 
-    A key holds the word's hash in its upper 56 bits and the context below.
-    """
-    w = words(batch.column("text"))
-    first = w.first + np.arange(len(w.first))
-    keys = np.full(first[-1], END, np.uint64)
-    at = np.arange(len(w.start)) + w.text
-    keys[at] = word_hashes(w) & ~np.uint64(0xFF)
-    context = np.zeros(first[-1], np.uint64)
-    last = w.data[w.end - 1]
-    context[at + 1] = np.where((last >= 65) & (last <= 90), last + 32, last)
-    return keys | context, first
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as compressed byte planes, of which the upper ones take nearly no room."""
+    planes = np.ascontiguousarray(numbers).astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _packed(index: np.ndarray) -> bytes:
-    """Numbers below 2**32 as four byte planes, of which the upper ones compress to nearly nothing."""
-    return index.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def unpacked(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text closed by an end, and the tokens of each text."""
+    w = words(batch.column("text"))
+    first = w.first + np.arange(len(w.first))
+    keys = np.full(first[-1], END, np.uint64)
+    keys[np.arange(len(w.start)) + w.text] = word_hashes(w)
+    return keys, np.diff(first)
 
 
-def _block(batches: list[pa.RecordBatch], name: int, buckets: int) -> Iterator[dict]:
+def _block(batches: list[pa.RecordBatch], name: int) -> dict:
     parts = [tokens(b) for b in batches]
-    keys = np.concatenate([k for k, _ in parts])
-    sizes = np.concatenate([np.diff(f) for _, f in parts])
-    trains = np.concatenate([b.column("trains").to_numpy(zero_copy_only=False) for b in batches]).astype(bool)
-    distinct, index = np.unique(keys, return_inverse=True)
-    learned = np.bincount(index, np.repeat(trains, sizes), len(distinct)).astype(np.uint32)
-    yield {"block": name, "bucket": -1, "keys": _packed(index), "counts": sizes.astype(np.int64).tobytes(),
-           "doc_ids": pa.concat_arrays([b.column("doc_id").cast(pa.int64()) for b in batches]).to_pylist()}
-    # Keys are sorted by word, so a bucket is a range of them.
-    bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(distinct)]
-    for a, b in zip(cuts, cuts[1:]):
-        yield {"block": name, "bucket": int(bucket[a]), "keys": distinct[a:b].tobytes(),
-               "counts": _packed(learned[a:b]), "doc_ids": None}
-
-
-_BLOCKS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                     ("doc_ids", pa.list_(pa.int64()))])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    keys, index, counts = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True, return_counts=True)
+    # Frequent words get small numbers, which take less room.
+    order = np.argsort(-counts, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    trains = np.concatenate([b.column("trains").to_numpy(zero_copy_only=False) for b in batches])
+    return {"block": name, "parts": [packed(x) for x in (keys[order].view(np.int64), place[index], np.concatenate([s for _, s in parts]), trains)],
+            "doc_ids": pa.concat_arrays([b.column("doc_id").cast(pa.int64()) for b in batches]).to_pylist()}
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     name = TaskContext.get().partitionId() << 32
     held, size = [], 0
     for batch in slices(batches):
         held.append(batch)
         size += batch.column("text").nbytes
         if size >= BLOCK_BYTES:
-            yield pa.RecordBatch.from_pylist(list(_block(held, name, buckets)), schema=_BLOCKS)
+            yield pa.RecordBatch.from_pylist([_block(held, name)], schema=_BLOCKS)
             held, size, name = [], 0, name + 1
     if held:
-        yield pa.RecordBatch.from_pylist(list(_block(held, name, buckets)), schema=_BLOCKS)
+        yield pa.RecordBatch.from_pylist([_block(held, name)], schema=_BLOCKS)
+
+
+class Block:
+    """A block with its distinct words and pairs, each also in the order of their hashes."""
+
+    def __init__(self, row: dict):
+        self.name, self.doc_ids = row["block"], row["doc_ids"]
+        keys, self.index, self.sizes, trains = map(unpacked, row["parts"])
+        self.words = keys.view(np.uint64)
+        self.trains = np.repeat(trains, self.sizes)
+        self.by_word = np.argsort(self.words)
+
+    def find_pairs(self) -> None:
+        before = np.empty_like(self.index)
+        before[1:] = self.index[:-1]
+        before[np.cumsum(self.sizes) - self.sizes] = np.flatnonzero(self.words == END)[0]
+        pairs, self.pair = np.unique(before * len(self.words) + self.index, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(self.words))
+        # 48 bits are enough to tell pairs apart and take less room.
+        self.hashes = mix(self.words[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]) & ~np.uint64(0xFFFF)
+        self.by_pair = np.argsort(self.hashes)
+
+
+def _ask(block: int, hashes: np.ndarray, order: np.ndarray, columns: list[np.ndarray], buckets: int) -> list[dict]:
+    """One row for each bucket of hashes, with numbers that go with them."""
+    hashes = hashes[order]
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(hashes)]
+    columns = [hashes.view(np.int64), *(c[order] for c in columns)]
+    return [{"block": block, "bucket": int(bucket[a]), "parts": [packed(c[a:b]) for c in columns], "sums": None} for a, b in zip(cuts, cuts[1:])]
+
+
+def _asked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[int]]:
+    """Place of each distinct hash's first entry, the hash's number for every entry, the columns, and entries per row."""
+    parts = [[unpacked(x) for x in row] for row in rows.column("parts").to_pylist()]
+    keys, *columns = (np.concatenate(c) for c in zip(*parts))
+    _, first, index = np.unique(keys.view(np.uint64), return_index=True, return_inverse=True)
+    return first, index, columns, [len(p[0]) for p in parts]
+
+
+def _answers(rows: pa.Table, columns: list[np.ndarray], sizes: list[int]) -> list[dict]:
+    """Numbers for every entry, sent back to the blocks in the order in which they asked."""
+    cuts = np.cumsum([0, *sizes]).tolist()
+    return [{"block": block, "bucket": bucket, "parts": [packed(c[a:b]) for c in columns], "sums": None}
+            for block, bucket, a, b in zip(rows.column("block").to_pylist(), rows.column("bucket").to_pylist(), cuts, cuts[1:])]
+
+
+def _received(rows: pa.Table, order: np.ndarray) -> list[np.ndarray]:
+    """The columns of the answers to one block, in the order of its own words or pairs."""
+    rows = rows.sort_by("bucket")
+    out = []
+    for column in zip(*rows.column("parts").to_pylist()):
+        whole = np.empty(len(order), np.int64)
+        whole[order] = np.concatenate([unpacked(x) for x in column])
+        out.append(whole)
+    return out
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -116,128 +170,103 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
     return count
 
 
-_PARTS = ("counts", "tables", "parents", "all_tables", "all_parents", "all_guests")
-_SEATS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), *((p, pa.binary()) for p in _PARTS), ("sums", pa.list_(pa.float64()))])
-_SEATS_DDL = "bucket long, keys binary, " + ", ".join(f"{p} binary" for p in _PARTS) + ", sums array<double>"
-
+def word_totals(rows: pa.Table, new: float, sweep: int) -> pa.Table:
+    """Add up the words of one bucket over all blocks and seat them in the parent.
 
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """As _packed, but small in memory too: most numbers are 0 or 1."""
-    return len(numbers).to_bytes(8, "little") + pa.compress(_packed(numbers), "lz4", asbytes=True)
+    Every entry gets the word's count, its customers in the parent (one for each
+    of its tables in any context), its tables there, and the tables of the
+    restaurant that the word is itself; the last three are sums over the draws.
+    """
+    first, index, columns, sizes = _asked(rows)
+    count, *seen = (np.bincount(index, c, len(first)).astype(np.int64) for c in columns)
+    guests, open_ = seen or (DRAWS * count, np.rint(DRAWS * count.astype(float) ** FIRST_TABLES).astype(np.int64))
+    rng = np.random.default_rng([rows.column("bucket")[0].as_py(), sweep])
+    whole = np.rint(guests / DRAWS).astype(np.int64)
+    roots = sum(seat(whole, np.full(len(whole), new), ROOT_DISCOUNT, rng) for _ in range(DRAWS))
+    sums = [float(x) for x in (count.sum(), (count > 0).sum(), guests.sum() / DRAWS, roots.sum() / DRAWS)]
+    out = _answers(rows, [c[index] for c in (count, guests, roots, open_)], sizes)
+    return pa.Table.from_pylist([*out, {"block": -1, "bucket": -1, "parts": None, "sums": sums}], schema=_ROWS)
+
+
+def _seated(rows: pa.Table, sweep: int) -> pa.Table:
+    """Add up the pairs of one bucket over all blocks and seat the customers of each anew.
+
+    Every entry gets the pair's count and its tables, summed over the draws. The
+    last column repeats the tables for the first block that asked only, so that
+    they can be added up over blocks.
+    """
+    first, index, (learned, level), sizes = _asked(rows)
+    count = np.bincount(index, learned, len(first)).astype(np.int64)
+    rng = np.random.default_rng([rows.column("bucket")[0].as_py(), sweep])
+    taken = sum(seat(count, np.exp((level[first] - 160) / 8), DISCOUNT, rng) for _ in range(DRAWS))
+    once = np.zeros(len(index), np.int64)
+    once[first] = taken
+    return pa.Table.from_pylist(_answers(rows, [count[index], taken[index], once], sizes), schema=_ROWS)
 
 
-def _restored(data: bytes) -> np.ndarray:
-    size = 4 * int.from_bytes(data[:8], "little")
-    return _unpacked(pa.decompress(data[8:], size, "lz4", asbytes=True)).astype(np.int64)
+def _root(totals: list[float]) -> float:
+    """Weight of a new table in the parent, for each known word and for unknown ones."""
+    _, known, _, roots = totals
+    return (ROOT_STRENGTH + ROOT_DISCOUNT * roots) / (known + 1)
 
 
-def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context and number of the word of each sorted key."""
-    word = keys >> np.uint64(8)
-    return (keys & np.uint64(0xFF)).astype(np.int64), np.cumsum(np.append(False, word[1:] != word[:-1]))
+def _parent(guests: np.ndarray, roots: np.ndarray, totals: list[float]) -> np.ndarray:
+    """Chance of each word in the restaurant of single words."""
+    return ((guests - ROOT_DISCOUNT * roots) / DRAWS + _root(totals)) / (totals[2] + ROOT_STRENGTH)
 
 
-def _seats(bucket: int, keys: np.ndarray, parts: dict[str, np.ndarray]) -> dict:
-    """Seating of one bucket of words, with what it adds to the totals of all restaurants."""
-    context, word = _split(keys)
-    counts, taken = parts["counts"], parts["tables"]
-    sums = [np.bincount(context, taken, CONTEXTS), np.bincount(context, counts, CONTEXTS),
-            [taken.sum(), parts["parents"].sum(), (np.bincount(word, counts) > 0).sum()]]
-    return {"bucket": bucket, "keys": keys.tobytes(), "sums": np.concatenate(sums).tolist()} | {p: _squeezed(parts[p]) for p in _PARTS}
+def _ask_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            b = Block(batch.slice(i, 1).to_pylist()[0])
+            learned = np.bincount(b.index, b.trains, len(b.words)).astype(np.int64)
+            yield pa.RecordBatch.from_pylist(_ask(b.name, b.words, b.by_word, [learned], buckets), schema=_ROWS)
 
 
-def _added_up(asked: pa.Table) -> pa.Table:
-    """Add up the counts of one bucket over all blocks; each dish begins with one table."""
-    keys, index = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]), return_inverse=True)
-    learned = np.concatenate([_unpacked(c) for c in asked.column("counts").to_pylist()])
-    counts = np.bincount(index, learned, len(keys)).astype(np.int64)
-    _, word = _split(keys)
-    none = np.zeros(word[-1] + 1, np.int64)
-    parts = {"counts": counts, "tables": np.minimum(counts, 1), "parents": np.minimum(np.bincount(word, counts), 1),
-             "all_tables": np.zeros(len(keys), np.int64), "all_parents": none, "all_guests": none}
-    return pa.Table.from_pylist([_seats(asked.column("bucket")[0].as_py(), keys, parts)], schema=_SEATS)
+def _ask_pairs(block: pa.Table, about: pa.Table, totals: list[float], buckets: int) -> pa.Table:
+    """Ask for all pairs of a block, each with the weight that a new table has for it."""
+    b = Block(block.to_pylist()[0])
+    _, guests, roots, open_ = _received(about, b.by_word)
+    b.find_pairs()
+    pull = (STRENGTH + DISCOUNT * open_[b.context] / DRAWS) * _parent(guests, roots, totals)[b.word]
+    level = np.clip(np.rint(8 * np.log(pull)) + 160, 0, 255).astype(np.int64)
+    learned = np.bincount(b.pair, b.trains, len(b.word)).astype(np.int64)
+    return pa.Table.from_pylist(_ask(b.name, b.hashes, b.by_pair, [learned, level], buckets), schema=_ROWS)
 
 
-def _sweep(batches: Iterator[pa.RecordBatch], sums: np.ndarray, sweep: int) -> Iterator[pa.RecordBatch]:
-    """Seat all customers anew, given the totals of all restaurants."""
-    open_, (everyone, roots, known) = sums[:CONTEXTS], sums[2 * CONTEXTS :]
-    new = (ROOT_STRENGTH + ROOT_DISCOUNT * roots) / max(known, 1)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            rng = np.random.default_rng([row["bucket"], sweep])
-            keys = np.frombuffer(row["keys"], np.uint64)
-            context, word = _split(keys)
-            s = {p: _restored(row[p]) for p in _PARTS}
-            guests = np.bincount(word, s["tables"]).astype(np.int64)  # each table sends one customer to the parent
-            parents = seat(guests, np.full(len(guests), new), ROOT_DISCOUNT, rng)
-            chance = (guests - ROOT_DISCOUNT * parents + new) / (everyone + ROOT_STRENGTH)
-            s["tables"] = seat(s["counts"], (STRENGTH + DISCOUNT * open_[context]) * chance[word], DISCOUNT, rng)
-            guests = np.bincount(word, s["tables"]).astype(np.int64)
-            s["parents"] = np.minimum(parents, guests)
-            if sweep >= BURN_IN:
-                s["all_tables"] += s["tables"]
-                s["all_parents"] += s["parents"]
-                s["all_guests"] += guests
-            yield pa.RecordBatch.from_pylist([_seats(row["bucket"], keys, s)], schema=_SEATS)
-
-
-def _totals(seats: DataFrame) -> np.ndarray:
-    """Over all buckets: tables and customers of each context, then customers and tables of the parent, and known words."""
-    whole = np.zeros(2 * CONTEXTS + 3)
-    for r in seats.select(F.posexplode("sums").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
-        whole[r.i] = r.x  # a fixed number of rows
-    return whole
-
-
-_ANSWERS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("contexts", pa.binary()), ("own", pa.binary()), ("word", pa.binary()),
-                      ("parent", pa.binary()), ("total", pa.binary())])
-
-
-def _answers(asked: pa.Table, seats: pa.Table) -> pa.Table:
-    """Answer every block in the order in which it asked, by the mean of the sampled seatings of one bucket."""
-    lists = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
-    row = seats.to_pylist()[0]
-    keys, bucket = np.frombuffer(row["keys"], np.uint64), row["bucket"]
-    _, words_ = _split(keys)
-    p = {p: _restored(row[p]) for p in _PARTS}
-    s = {"word": words_, "total": np.bincount(words_, p["counts"]), "own": p["counts"] - DISCOUNT * p["all_tables"] / SWEEPS,
-         "parent": (p["all_guests"] - ROOT_DISCOUNT * p["all_parents"]) / SWEEPS}
-    index = np.searchsorted(keys, np.concatenate(lists))
-    rows, at = [], 0
-    for block, own in zip(asked.column("block").to_pylist(), lists):
-        part = index[at : at + len(own)]
-        at += len(own)
-        ids, word = np.unique(s["word"][part], return_inverse=True)
-        rows.append({"block": block, "bucket": bucket, "contexts": (own & np.uint64(0xFF)).astype(np.uint8).tobytes(),
-                     "own": s["own"][part].astype(np.float32).tobytes(), "word": _packed(word), "parent": s["parent"][ids].astype(np.float32).tobytes(), "total": _packed(s["total"][ids])})
-    return pa.Table.from_pylist(rows, schema=_ANSWERS)
+def _report_tables(block: pa.Table, about: pa.Table, buckets: int) -> pa.Table:
+    """Ask for all words of a block, and tell in how many tables it knows them as word and as context."""
+    b = Block(block.to_pylist()[0])
+    b.find_pairs()
+    _, _, once = _received(about, b.by_pair)
+    learned, guests, open_ = (np.bincount(*x, len(b.words)).astype(np.int64) for x in ((b.index, b.trains), (b.word, once), (b.context, once)))
+    return pa.Table.from_pylist(_ask(b.name, b.words, b.by_word, [learned, guests, open_], buckets), schema=_ROWS)
 
 
 _SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
                      ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def _scores(block: pa.Table, answers: pa.Table, sums: np.ndarray) -> pa.Table:
-    tables_, seen, (customers, roots, known) = sums[:CONTEXTS], sums[CONTEXTS : 2 * CONTEXTS], sums[2 * CONTEXTS :]
-    answers = answers.sort_by("bucket")
-    index = _unpacked(block.column("keys")[0].as_py())
-    sizes = np.frombuffer(block.column("counts")[0].as_py(), np.int64)
-    own = np.concatenate([np.frombuffer(x, np.float32) for x in answers.column("own").to_pylist()]).astype(float)
-    word = [_unpacked(x) for x in answers.column("word").to_pylist()]
-    pick = lambda lists: np.concatenate([x[i] for x, i in zip(lists, word)]).astype(float)
-    parent = pick([np.frombuffer(x, np.float32) for x in answers.column("parent").to_pylist()])
-    total = pick([_unpacked(x) for x in answers.column("total").to_pylist()])
-    context = np.concatenate([np.frombuffer(x, np.uint8) for x in answers.column("contexts").to_pylist()])
-    root = (parent + (ROOT_STRENGTH + ROOT_DISCOUNT * roots) / (known + 1)) / (customers + ROOT_STRENGTH)
-    chance = (own + (STRENGTH + DISCOUNT * tables_[context]) * root) / (seen[context] + STRENGTH)
-    everything = seen.sum()
-    base = np.log10((total + ADD) / (everything + ADD * (known + 1)))
-    first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    by_text = lambda x: np.add.reduceat(x[index], first)
-    return pa.table([pa.array(block.column("doc_ids")[0].as_py(), pa.int64()), pa.array(sizes),
-                     pa.array(by_text((total > 0).astype(np.int64))), pa.array(np.full(len(sizes), int(everything))),
-                     pa.array(by_text(base)), pa.array(by_text(np.log10(chance)))], schema=_SCORES)
+def _scores(block: pa.Table, about: pa.Table, totals: list[float]) -> pa.Table:
+    b = Block(block.to_pylist()[0])
+    of_words = pa.compute.equal(about.column("of"), "words")
+    count, guests, roots, open_ = _received(about.filter(of_words), b.by_word)
+    b.find_pairs()
+    own, taken, _ = _received(about.filter(pa.compute.invert(of_words)), b.by_pair)
+    everything, known = totals[:2]
+    base = np.log10((count + ADD) / (everything + ADD * (known + 1)))
+    back = STRENGTH + DISCOUNT * open_ / DRAWS
+    chance = (own - DISCOUNT * taken / DRAWS + back[b.context] * _parent(guests, roots, totals)[b.word]) / (count[b.context] + STRENGTH)
+    first = np.cumsum(b.sizes) - b.sizes
+    return pa.table([pa.array(b.doc_ids, pa.int64()), pa.array(b.sizes), pa.array(np.add.reduceat((count > 0).astype(np.int64)[b.index], first)),
+                     pa.array(np.full(len(b.sizes), int(everything))), pa.array(np.add.reduceat(base[b.index], first)),
+                     pa.array(np.add.reduceat(np.log10(chance)[b.pair], first))], schema=_SCORES)
+
+
+def _totals(answers: DataFrame) -> list[float]:
+    """Words learned, distinct ones, and customers and tables of the parent, over all buckets."""
+    sums = answers.where("block < 0").agg(*[F.sum(F.get("sums", F.lit(i))) for i in range(4)]).first()
+    return [x or 0.0 for x in sums]
 
 
 def text_scores(docs: DataFrame, trains: Column) -> DataFrame:
@@ -253,28 +282,30 @@ def text_scores(docs: DataFrame, trains: Column) -> DataFrame:
     scored; null ids pass through. Without training rows every
     token is the unknown word, whose chance is then 1.
     """
-    ws = tables.Workspace(docs.sparkSession, "language-model")
-    docs = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("trains"))
+    spark = docs.sparkSession
+    ws = tables.Workspace(spark, "language-model")
+    docs = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).cast("long").alias("trains"))
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     buckets = size // BLOCK_BYTES + 1
-    blocks = ws.store(docs.mapInArrow(
-        lambda it: _blocks(it, buckets), "block long, bucket long, keys binary, counts binary, doc_ids array<long>"), "blocks")
-    asked = blocks.where("bucket >= 0").select("block", "bucket", "keys", "counts")
-    seats = ws.store(asked.groupBy("bucket").applyInArrow(_added_up, _SEATS_DDL), "seats0")
-    sums, whole = _totals(seats), np.zeros(2 * CONTEXTS + 3)
-    for sweep in range(BURN_IN + SWEEPS):
-        seats = ws.store(seats.mapInArrow(lambda it: _sweep(it, sums, sweep), _SEATS_DDL), f"seats{sweep + 1}")
-        ws.drop(f"seats{sweep}")
-        sums = _totals(seats)
-        if sweep >= BURN_IN:
-            whole += sums / SWEEPS
-    answers = ws.store(asked.drop("counts").groupBy("bucket").cogroup(seats.drop("sums").groupBy("bucket")).applyInArrow(
-        _answers, "block long, bucket long, contexts binary, own binary, word binary, parent binary, total binary"), "answers")
-    ws.drop(f"seats{BURN_IN + SWEEPS}")
-    return blocks.where("bucket < 0").select("block", "keys", "counts", "doc_ids").groupBy("block").cogroup(
-        answers.groupBy("block")).applyInArrow(
-        lambda block, answer: _scores(block, answer, whole),
-        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    blocks = ws.store(docs.mapInArrow(_blocks, "block long, parts array<binary>, doc_ids array<long>"), "blocks")
+
+    def beside(answers: DataFrame, use, ddl: str = _ROWS_DDL) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(use, ddl)
+
+    def in_buckets(asked: DataFrame, use, name: str) -> DataFrame:
+        stored = ws.store(asked.groupBy("bucket").applyInArrow(use, _ROWS_DDL), name)
+        spark.sparkContext._jvm.System.gc()  # lets Spark remove the shuffle files of finished steps
+        return stored
+
+    words_ = in_buckets(blocks.mapInArrow(lambda it: _ask_words(it, buckets), _ROWS_DDL), lambda t: word_totals(t, ROOT_DISCOUNT, 0), "words0")
+    totals = _totals(words_)
+    for sweep in range(1, SWEEPS + 1):
+        pairs = in_buckets(beside(words_, lambda b, a: _ask_pairs(b, a, totals, buckets)), lambda t: _seated(t, sweep), f"pairs{sweep}")
+        words_ = in_buckets(beside(pairs, lambda b, a: _report_tables(b, a, buckets)), lambda t: word_totals(t, _root(totals), sweep), f"words{sweep}")
+        ws.drop(f"words{sweep - 1}", f"pairs{sweep - 1}")
+        totals = _totals(words_)
+    both = words_.withColumn("of", F.lit("words")).unionByName(pairs.withColumn("of", F.lit("pairs")))
+    return beside(both, lambda b, a: _scores(b, a, totals), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

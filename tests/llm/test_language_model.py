@@ -38,27 +38,46 @@ def test_counts_and_base_equal_a_direct_computation(spark, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
 
-def test_chances_in_a_context_add_up_to_one(spark):
-    rnd = random.Random(5)
-    vocabulary = [a + b + "x" for a in "abcdef" for b in "ghijk"]
-    train = [" ".join(rnd.choices(vocabulary, range(1, 31), k=12)) for _ in range(300)]
-    words = vocabulary + ["unknownx"]
-    got = _score(spark, train, ["", *words, *(f"agx {w}" for w in words)])
-    chance = [10 ** got[10_000 + i].score for i in range(1 + 2 * len(words))]
-    one, two = np.array(chance[1 : 1 + len(words)]), np.array(chance[1 + len(words) :])
-    end = 1 - two.sum() / one[0]  # the chance of an end after a word with x
-    assert 0 < end < 0.2
-    assert abs(chance[0] + one.sum() / end - 1) < 1e-3
-
-
-def test_contexts_beat_single_words_on_unseen_texts(spark):
-    # Words of two made-up languages; the last letter of a word tells which one goes on.
+def test_chances_equal_a_direct_computation(spark):
+    # Every pair occurs once, so each takes exactly one table and no seating is left to chance.
+    got = _score(spark, ["a b c d"], ["a b", "c", "new b"])
+    d, s, d0, s0 = language_model.DISCOUNT, language_model.STRENGTH, language_model.ROOT_DISCOUNT, language_model.ROOT_STRENGTH
+    follows = {None: "a", "a": "b", "b": "c", "c": "d", "d": None}
+    new = (s0 + d0 * 5) / 6
+    def chance(context, word):
+        parent = ((1 - d0) * (word in follows) + new) / (5 + s0)
+        if context not in follows:
+            return parent
+        return ((1 - d) * (follows[context] == word) + (s + d) * parent) / (1 + s)
+    for c in (*follows, "new"):
+        assert math.isclose(sum(chance(c, w) for w in (*follows, "new")), 1)
+    for i, text in enumerate((["a", "b"], ["c"], ["new", "b"])):
+        want = sum(math.log10(chance(*pair)) for pair in zip([None, *text], [*text, None]))
+        assert math.isclose(got[10_000 + i].score, want, rel_tol=1e-9)
+
+
+def test_the_whole_previous_word_is_the_context(spark):
+    # Made-up words that begin and end alike; each is followed by one of its own four.
     rnd = random.Random(7)
-    tongues = [[a + b + c for a in "bcdfg" for b in "hjklm"] for c in "ae"]
-    text = lambda: " ".join(rnd.choices(rnd.choice(tongues), k=20))
-    got = _score(spark, [text() for _ in range(300)], [text() for _ in range(50)])
+    vocabulary = [f"x{a}{b}x" for a in "abcdefgh" for b in "ijklm"]
+    follows = {w: rnd.sample(vocabulary, 4) for w in vocabulary}
+    def text():
+        out = [rnd.choice(vocabulary)]
+        while len(out) < 30:
+            out.append(rnd.choice(follows[out[-1]]))
+        return " ".join(out)
+    got = _score(spark, [text() for _ in range(400)], [text() for _ in range(50)])
     held = [r for i, r in got.items() if i >= 10_000]
-    assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
+    # A word is one of 40 without its context and one of 4 with it.
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+
+
+def test_counts_above_32_bits_add_up():
+    key = np.array([77], np.int64)
+    rows = [{"block": b, "bucket": 0, "parts": [language_model.packed(x) for x in (key, np.array([n]))], "sums": None} for b, n in ((1, 2**32 + 5), (2, 2**33))]
+    table = language_model.pa.Table.from_pylist(rows, schema=language_model._ROWS)
+    got = language_model.word_totals(table, 0.5, 0).to_pylist()
+    assert [language_model.unpacked(r["parts"][0]).tolist() for r in got[:2]] == [[3 * 2**32 + 5]] * 2 and got[2]["sums"][0] == 3 * 2**32 + 5
 
 
 def test_scores_do_not_depend_on_the_number_of_buckets(spark, monkeypatch):
