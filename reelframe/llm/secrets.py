@@ -1,19 +1,20 @@
 """Secrets in documents: known formats and strings that look random.
 
-Known formats are found by pattern. Beyond them, every long string of letters
-and digits takes a battery of randomness tests under the encoding that it seems
-to use: a chi-squared test of its alphabet, a runs test and a test of serial
-correlation. Combined, they say how badly the string fits a random key. Among
-strings of similar length, those that fit badly are set aside as ordinary names
-with a bound on the share of real keys among them (Benjamini and Hochberg);
-the others are reported. Short strings give the tests less to go on, so each
-length class has its own bound.
+Known formats are found by pattern. Beyond them, every long string with a letter
+takes a battery of randomness tests under the encoding that it seems to use: a
+chi-squared test of its alphabet, a runs test and a test of serial correlation.
+Combined, they say how well the string fits a random key. Ordinary names seldom
+fit, and long ones hardly ever. Among strings of similar length, those that fit
+best are reported, as many as keep the expected share of ordinary names among
+them below a bound (Benjamini and Hochberg).
 
 Everything runs as column expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +30,23 @@ KINDS = ("assign", "access", "hex", "random")
 #: Upper ends of the length classes of random strings; longer ones form the last class.
 LENGTHS = (27, 39, 63)
 
-#: Most of the strings set aside as ordinary that may be real keys.
-MISSED_SHARE = 0.01
+#: For each length class, the chance that an ordinary name reaches a p-value of p is at most this number
+#: over p. Set above what 60,000 identifiers and paths of Python's standard library showed.
+CHANCE_FITS = (0.002, 0.0004, 0.0002, 0.0001)
+
+#: Most of the reported strings that may be ordinary names.
+FALSE_SHARE = 0.05
 
-UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+# Letters stand by how common they are in words, so that words crowd at one end of their alphabet.
+LOWER, DIGITS = "etaoinsrhldcumfpgwybvkxjqz", "0123456789"
+UPPER = LOWER.upper()
 ENCODINGS = [
-    (r"^[0-9a-f]+$", DIGITS + "abcdef"), (r"^[0-9A-F]+$", DIGITS + "ABCDEF"), (r"^[A-Z2-7]+$", UPPER + "234567"),
-    (r"^[A-Z0-9]+$", UPPER + DIGITS), (r"^[a-z0-9]+$", LOWER + DIGITS), (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
-    (r"^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
+    (r"^[a-z]+$", LOWER), (r"^[A-Z]+$", UPPER), (r"^[A-Za-z]+$", LOWER + UPPER), (r"^[0-9a-f]+$", DIGITS + "abcdef"), (r"^[0-9A-F]+$", DIGITS + "ABCDEF"), (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[A-Z0-9]+$", UPPER + DIGITS), (r"^[a-z0-9]+$", LOWER + DIGITS), (r"^[A-Za-z0-9]+$", LOWER + UPPER + DIGITS),
+    (r"^[A-Za-z0-9_-]+$", LOWER + UPPER + DIGITS + "-_"),
 ]
-BASE64 = UPPER + LOWER + DIGITS + "+/"
-BINS = 8
+BASE64 = LOWER + UPPER + DIGITS + "+/"
+BINS = 4
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -128,8 +135,7 @@ def scan(text: Column) -> Column:
     known = let(text, lambda t: F.concat(
         plain(F.filter(_matches(t, ASSIGN, 1), lambda s: F.length(s["value"]) >= 6), 0),
         plain(_matches(t, ACCESS), 1), plain(_matches(t, HEX), 2)))
-    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
-    opaque = let(text, lambda t: F.transform(F.filter(_matches(t, OPAQUE), mixed), lambda s: F.struct(
+    opaque = let(text, lambda t: F.transform(F.filter(_matches(t, OPAQUE), lambda s: s["value"].rlike("[A-Za-z]")), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _length_class(F.length(s["value"])).alias("length_class"),
         _level(randomness(s["value"])).alias("level"))))
     return F.struct(known.alias("known"), opaque.alias("opaque"))
@@ -143,13 +149,13 @@ def ordinary_levels(scanned: DataFrame) -> list[int]:
     """
     counts = scanned.select(F.explode("found.opaque").alias("s")).groupBy("s.length_class", "s.level").count().collect()
     out = []
-    for i in range(len(LENGTHS) + 1):
-        own = sorted(((r.level, r["count"]) for r in counts if r.length_class == i), reverse=True)
-        total, sofar, cut = sum(n for _, n in own), 0, 1 << 30
+    for i, chance in enumerate(CHANCE_FITS):
+        own = sorted((r.level, r["count"]) for r in counts if r.length_class == i)
+        total, reported, cut = sum(n for _, n in own), 0, 0
         for level, n in own:
-            sofar += n
-            if 2.718281828459045 ** (-level / 10) <= MISSED_SHARE * sofar / total:
-                cut = level
+            reported += n
+            if total * chance * math.exp((level + 1) / 10) <= FALSE_SHARE * reported:
+                cut = level + 1
         out.append(cut)
     return out
 
@@ -178,19 +184,20 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in text replaced; a text without secrets stays as it is."""
     ws = tables.Workspace(docs.sparkSession, "secrets")
-    cuts = ordinary_levels(ws.store(docs.select(scan(F.col("text")).alias("found")), "scanned"))
-    ws.drop("scanned")
+    # The rows are kept beside what was found in them, so that each text is scanned once.
+    scanned = ws.store(docs.select(F.struct(*docs.columns).alias("doc"), scan(F.col("text")).alias("found")), "scanned")
+    cuts = ordinary_levels(scanned)
 
     def masked(spans: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
         # Spans of different kinds may overlap; what is masked already is not masked twice.
         step = lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
             s["end"].alias("at"), F.when(s["start"] < acc["at"], acc["text"]).otherwise(F.concat(
-                acc["text"], F.substr("text", acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).alias("text")))
-        end = lambda acc: F.concat(acc["text"], F.substr("text", acc["at"] + 1))
-        return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(F.col("text"))
+                acc["text"], F.substr("doc.text", acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).alias("text")))
+        end = lambda acc: F.concat(acc["text"], F.substr("doc.text", acc["at"] + 1))
+        return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(F.col("doc.text"))
 
-    return docs.withColumn("text", let(_spans(scan(F.col("text")), cuts), masked))
+    return scanned.select(*[let(_spans(F.col("found"), cuts), masked).alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
