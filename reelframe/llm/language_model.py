@@ -44,6 +44,9 @@ END = np.uint64(0xE7D << 8)
 #: Smoothing of the plain unigram score.
 ADD = 0.1
 
+#: Lets Spark remove the shuffle files of a step as soon as its result is written.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Rows between blocks and buckets: numbers in the order of the hashes asked for.
 _ROWS = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("parts", pa.list_(pa.binary())), ("sums", pa.list_(pa.float64()))])
 _ROWS_DDL = "block long, bucket long, parts array<binary>, sums array<double>"
@@ -293,9 +296,12 @@ def text_scores(docs: DataFrame, trains: Column) -> DataFrame:
         return blocks.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInArrow(use, ddl)
 
     def in_buckets(asked: DataFrame, use, name: str) -> DataFrame:
-        stored = ws.store(asked.groupBy("bucket").applyInArrow(use, _ROWS_DDL), name)
-        spark.sparkContext._jvm.System.gc()  # lets Spark remove the shuffle files of finished steps
-        return stored
+        before = spark.conf.get(_CLEANUP)
+        spark.conf.set(_CLEANUP, "true")
+        try:
+            return ws.store(asked.groupBy("bucket").applyInArrow(use, _ROWS_DDL), name)
+        finally:
+            spark.conf.set(_CLEANUP, before)
 
     words_ = in_buckets(blocks.mapInArrow(lambda it: _ask_words(it, buckets), _ROWS_DDL), lambda t: word_totals(t, ROOT_DISCOUNT, 0), "words0")
     totals = _totals(words_)
