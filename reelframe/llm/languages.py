@@ -35,6 +35,9 @@ UNKNOWN = "und"
 SAMPLE = 3000
 DIMENSIONS = 4096
 
+#: Texts described at once; each takes some 100 KB of memory while it is.
+ROWS = 500
+
 _FOLD = np.full(256, 32, np.uint8)  # bytes that are no letters end a word
 _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
@@ -119,7 +122,10 @@ class Model(NamedTuple):
 
 
 def fit(labelled: DataFrame) -> Model | None:
-    """Learn from text and lang of at most SAMPLE rows, chosen by a hash of doc_id; None without any."""
+    """Learn from text and lang of at most SAMPLE rows, chosen by a hash of doc_id; None without any.
+
+    Texts are described where they lie; the driver gets DIMENSIONS values for each.
+    """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     languages = sizes.count()
@@ -133,8 +139,15 @@ def fit(labelled: DataFrame) -> Model | None:
     near = near.where(F.col("draw") * F.col("n") <= 2 * share + 50)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
     chosen = near.withColumn("place", place).where(F.col("place") <= share)
-    rows = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").toArrow()
-    x = features(rows.column("text").combine_chunks())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=ROWS):
+            described = pa.array([row.tobytes() for row in features(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), described], ["lang", "x"])
+
+    rows = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select(
+        "text", F.col("lang").cast("string")).mapInArrow(describe, "lang string, x binary").toArrow()
+    x = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     some = x.any(1)
     names = np.array(rows.column("lang").to_pylist())[some]
     x = x[some]
@@ -155,7 +168,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=ROWS):
             letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
             names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
             if shared.value is not None:

@@ -183,7 +183,8 @@ def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most
     Rows that share a doc_id are each taken as often as the most taken of them;
     rows without a doc_id are taken once.
     """
-    copies = mix_sources(docs, weights, most).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.coalesce("_copies", F.lit(1))
+    name = tables.unused_name("copies", docs)
+    copies = mix_sources(docs, weights, most).groupBy("doc_id").agg(F.max("copies").alias(name))
+    times = F.coalesce(name, F.lit(1))
     return docs.join(copies.where("doc_id is not null"), "doc_id", "left").where(times > 0).withColumn(
-        "_copies", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)
+        name, F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelframe.session import new_work_path
+
 PIVOTS = 24
 
 #: Queries searched at once; a block is sent to all executors, so this bounds the broadcast.
@@ -97,13 +99,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     id; an id given twice counts once. Rows with a null id, an empty or null
     vector, or a null or non-finite component take no part. Vectors of
     different lengths do not meet.
+
+    Queries are searched in blocks of QUERY_BLOCK. Each block's result is written
+    before the next one is read, so neither the plan nor the memory in use grows
+    with the number of queries.
     """
     spark = vectors.sparkSession
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = vectors.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & sound).select("vec_id", "vector")
-    out = None
+    schema, path = "query_id long, vec_id long, score long", f"{new_work_path(spark, 'nearest')}/found"
 
-    def search(width: int, rows: list) -> DataFrame:
+    def search(width: int, rows: list) -> None:
         block = spark.sparkContext.broadcast((
             np.array([r.vec_id for r in rows]), np.array([r.vector for r in rows], float)))
 
@@ -117,22 +123,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 [pa.array(np.repeat(found.query_ids, sizes)), pa.array(np.concatenate([i for i, _ in found.found])),
                  pa.array(np.concatenate([s for _, s in found.found]).astype(np.int64))], ["query_id", "vec_id", "score"])
 
-        return vectors.where(F.size("vector") == width).mapInArrow(run, "query_id long, vec_id long, score long")
+        vectors.where(F.size("vector") == width).mapInArrow(run, schema).write.mode("append").parquet(path)
+        block.destroy()
+
+    spark.createDataFrame([], schema).write.parquet(path)
 
     rows: list = []
     queries = vectors.where(is_query).dropDuplicates(["vec_id"]).orderBy(F.size("vector"), "vec_id")
     for row in queries.toLocalIterator():
         if rows and (len(rows) == QUERY_BLOCK or len(row.vector) != len(rows[0].vector)):
-            part = search(len(rows[0].vector), rows)
-            out, rows = part if out is None else out.unionByName(part), []
+            search(len(rows[0].vector), rows)
+            rows = []
         rows.append(row)
     if rows:
-        part = search(len(rows[0].vector), rows)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        search(len(rows[0].vector), rows)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return out.distinct().withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return spark.read.schema(schema).parquet(path).distinct().withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,8 +161,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     return model.fit(np.concatenate(bags).astype(float), first, rows.column("label").to_numpy().astype(float))
 
 
-def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``docs`` with quality_score, the chance (0 to 1) that a document is good.
+def score(docs: DataFrame, model: AttentionModel, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``name``, the chance (0 to 1) that a document is good.
 
     Null and empty texts are scored too, as one passage without words. Other
     columns, repeated rows and null ids pass through.
@@ -174,7 +174,7 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
         column = pa.RecordBatch.from_arrays([pa.array(text, pa.string())], ["text"])
         return _series([shared.value.scores(*passages(b.column("text"))) for b in slices(iter([column]))])
 
-    return docs.withColumn("quality_score", rate("text"))
+    return docs.withColumn(name, rate("text"))
 
 
 def _series(parts: list[np.ndarray]):

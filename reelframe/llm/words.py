@@ -70,8 +70,8 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text; a longer text stays whole."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about SLICE_BYTES of text and at most ``most`` rows; a longer text stays whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -79,7 +79,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         group = np.cumsum(sizes) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
-            yield batch.slice(a, b - a)
+            for at in range(a, b, most):
+                yield batch.slice(at, min(most, b - at))
 
 
 def words(column: pa.Array) -> Words:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelframe.llm import languages, quality_model
+from reelframe.llm.words import slices
 
 # Made-up languages: words are drawn from syllables of their own, which close relatives mostly share.
 SYLLABLES = {"en": "the ing and ou th er", "de": "the und sch ung ei er", "fr": "le que eau oi re ent", "es": "el que ado ci re os"}
@@ -30,6 +31,11 @@ def test_unseen_texts_get_their_language(spark):
     assert {r.lang_pred for r in languages.identify(docs, languages.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_short_texts_are_described_in_small_slices():
+    batch = pa.RecordBatch.from_arrays([pa.array(["the"] * 1201)], ["text"])
+    assert [b.num_rows for b in slices(iter([batch]), most=500)] == [500, 500, 201]
+
+
 def _bags(rnd, n):
     """Long texts; a bad one has a single passage of shouting."""
     rows = []

@@ -16,6 +16,8 @@ def test_stages_take_effect(spark, tmp_path):
     rows += [(1000 + i, "#%& " * 60 + t, "en", "s0", 0) for i, t in enumerate(good[:100])]
     rows += [(2000, good[0], "en", "s1", 0), (2001, good[1] + " token=abcdef0123456789", None, "s2", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # Columns that share their names with those the stages work with pass through.
+    docs = docs.selectExpr("*", "-doc_id AS quality_score", "-doc_id AS copies", "-doc_id AS Copies_")
     labels = spark.createDataFrame([(r[0], int(r[0] < 1000)) for r in rows if r[0] < 2000], "doc_id long, quality int")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -27,6 +29,8 @@ def test_stages_take_effect(spark, tmp_path):
             assert out.columns == docs.columns
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         kept[name] = [r.doc_id for r in docs.collect()]
+        if name != "tokens":
+            assert docs.where("quality_score <> -doc_id OR copies <> -doc_id OR Copies_ <> -doc_id").isEmpty()
     assert set(kept["quality"]) == {*range(300), 2000, 2001}
     assert sorted(kept["near_duplicates"]) == list(range(300))
     assert len(kept["secrets"]) == 300 and set(kept["mix"]) <= set(range(300))
