@@ -17,7 +17,8 @@ from reelframe.llm import byte_pairs, mixing, near_duplicates, quality_model, se
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, learned from all labels, finds good."""
     model = quality_model.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality_model.score(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    name = tables.unused_name("quality_score", docs)
+    return quality_model.score(docs, model, name).where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
