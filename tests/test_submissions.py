@@ -136,6 +136,13 @@ def test_candidates_come_from_films_not_seen(data):
         assert r.stack == pytest.approx(again[r.id].stack, rel=1e-9)
 
 
+@pytest.mark.parametrize("name", ["shallow", "blend_80_10_10", "stack"])
+def test_any_candidate_can_be_fitted_alone(data, name):
+    boosters = {"leafwise": LinearRegression(), "regularized": LinearRegression(regParam=0.5), "shallow": LinearRegression(regParam=5.0)}
+    alone = {r.id: r[name] for r in submissions.candidate(data.drop("fold"), boosters, name).collect()}
+    assert alone == pytest.approx({r.id: r[name] for r in submissions.all_candidates(data.drop("fold"), boosters).collect()})
+
+
 def test_signs_and_descent_agree(monkeypatch):
     from reelframe.operators import linear
 
