@@ -295,10 +295,15 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
 
 _DOCS = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
          ("groups_sha256", pa.string())]
-_BLOCKS = pa.schema([("block", pa.int64()), *((n, pa.list_(t)) for n, t in _DOCS), ("links", pa.list_(pa.int64())),
-                     ("holders", pa.list_(pa.int32())), ("n_own", pa.list_(pa.int32())), ("own", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
-_BLOCKS_DDL = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-               "groups_sha256 array<string>, links array<long>, holders array<int>, n_own array<int>, own array<int>, times array<int>")
+# A row holds a document and a share of its block's links, so a batch of rows never holds many whole blocks.
+_BLOCKS = pa.schema([("block", pa.int64()), *_DOCS, ("first", pa.int64()), ("links", pa.list_(pa.int64())),
+                     ("holders", pa.list_(pa.int32())), ("own", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
+_BLOCKS_DDL = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+               "first long, links array<long>, holders array<int>, own array<int>, times array<int>")
+
+
+def _lists(values: np.ndarray, upto: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(values))
 
 
 class _Block:
@@ -348,9 +353,12 @@ class _Block:
         there = counts[text, 0] > 0  # texts that their tokens don't give back have no links
         text, times = text[there], times[there]
         links, own, holders = np.unique(keys[there] % span, return_inverse=True, return_counts=True)
-        values = [self.name, self.ids, *counts.T, self.digests, links, holders.astype(np.int32),
-                  np.bincount(text, minlength=len(self.ids)).astype(np.int32), own.astype(np.int32), times.astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _BLOCKS.types)], schema=_BLOCKS)
+        n = len(self.ids)
+        share = np.arange(n + 1) * len(links) // n
+        upto = np.searchsorted(text, np.arange(n + 1))
+        plain = [np.full(n, self.name), self.ids, *counts.T, self.digests, share[:-1]]
+        lists = [_lists(links, share), _lists(holders.astype(np.int32), share), _lists(own.astype(np.int32), upto), _lists(times.astype(np.int32), upto)]
+        return pa.RecordBatch.from_arrays([*(pa.array(v, t) for v, t in zip(plain, _BLOCKS.types)), *lists], schema=_BLOCKS)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[pa.RecordBatch]:
@@ -369,18 +377,17 @@ _RESULT = pa.schema([*_DOCS[:5], ("n_best", pa.int64()), ("count_sum", pa.int64(
 
 def _answered(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Documents of one block, given the corpus-wide counts of its links."""
-    row = {c: block.column(c).combine_chunks().flatten() for c in block.column_names if c != "block"}
+    own, times = (block.column(c).combine_chunks() for c in ("own", "times"))
+    n_own = own.value_lengths().to_numpy().astype(np.int64)
     order = np.argsort(answers.column("pos").to_numpy())
     count, best = answers.column("count").to_numpy()[order], answers.column("best").to_numpy()[order]
-    own, times = row["own"].to_numpy(), row["times"].to_numpy().astype(np.int64)
-    text = np.repeat(np.arange(len(row["doc_id"])), row["n_own"].to_numpy())
+    own, times = own.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64)
+    upto = np.append(0, np.cumsum(n_own))
     def by_text(x: np.ndarray) -> np.ndarray:
-        sums = np.append(0, np.cumsum(x))
-        upto = np.append(0, np.cumsum(row["n_own"].to_numpy().astype(np.int64)))
-        return np.diff(sums[upto])
-    n_best = by_text(times * (count == best)[own]) if len(text) else np.zeros(len(row["doc_id"]), np.int64)
-    count_sum = by_text(times * count[own]) if len(text) else np.zeros(len(row["doc_id"]), np.int64)
-    return pa.table([*(row[n] for n, _ in _DOCS[:5]), pa.array(n_best, pa.int64()), pa.array(count_sum, pa.int64()), row["groups_sha256"]], schema=_RESULT)
+        return np.diff(np.append(0, np.cumsum(x))[upto])
+    n_best = by_text(times * (count == best)[own]) if len(own) else np.zeros(len(n_own), np.int64)
+    count_sum = by_text(times * count[own]) if len(own) else np.zeros(len(n_own), np.int64)
+    return pa.table([*(block.column(n) for n, _ in _DOCS[:5]), pa.array(n_best, pa.int64()), pa.array(count_sum, pa.int64()), block.column("groups_sha256")], schema=_RESULT)
 
 
 def _files(spark: SparkSession, folder: str | None):
@@ -407,15 +414,15 @@ def align(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ws = tables.Workspace(docs.sparkSession, "alignment")
     files = _files(docs.sparkSession, folder)
     blocks = ws.store(docs.select("doc_id", "text").mapInArrow(lambda it: _blocks(it, _aligner(*files.value)), _BLOCKS_DDL), "blocks")
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("links", "holders")).alias("pos", "x")).select(
-        "block", "pos", F.col("x.links").alias("link"), F.col("x.holders").alias("holders"))
+    asked = blocks.select("block", "first", F.posexplode(F.arrays_zip("links", "holders")).alias("place", "x")).select(
+        "block", (F.col("first") + F.col("place")).alias("pos"), F.col("x.links").alias("link"), F.col("x.holders").alias("holders"))
     width = _aligner(*files.value).width
     held = ws.store(asked.groupBy("link").agg(F.sum("holders").alias("count")), "held")
     token = F.floor(F.col("link") / width)
     best = held.groupBy(token.alias("token")).agg(F.max("count").alias("best"))
     counted = held.withColumn("token", token).join(best, "token").select("link", "count", "best")
     answers = asked.join(counted, "link").select(F.col("block").alias("asker"), "pos", "count", "best")
-    return blocks.drop("links", "holders").groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
+    return blocks.drop("first", "links", "holders").groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(
         _answered, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 

@@ -96,5 +96,21 @@ def test_forgetting_changes_nothing(both, monkeypatch):
     assert rows[0] == rows[1]
 
 
+def test_stored_rows_stay_small(both):
+    import pyarrow as pa
+
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [open(os.path.join(folder, f), "rb").read() for f in (token_alignment.BYTE_LEVEL_FILE, token_alignment.PIECE_FILE)]
+    block = token_alignment._Block(token_alignment.Aligner(*files), 0)
+    for _ in range(20):
+        block.add(pa.RecordBatch.from_pydict({"doc_id": list(range(len(TEXTS))), "text": TEXTS}))
+    rows = block.row().to_pylist()
+    links = [link for r in rows for link in r["links"]]
+    assert len(rows) == 20 * len(TEXTS)
+    assert max(len(r["links"]) for r in rows) <= len(links) / len(rows) + 1
+    assert [r["first"] for r in rows] == [sum(len(r["links"]) for r in rows[:i]) for i in range(len(rows))]
+    assert links == sorted(set(links))
+
+
 def test_no_documents(spark):
     assert token_alignment.align(spark.createDataFrame([], "doc_id long, text string")).collect() == []
