@@ -21,6 +21,9 @@ from reelframe.operators.clean import impute_mean
 from reelframe.session import new_work_path
 from reelframe.sources.films import film_schema
 
+#: Files taken into one batch. Every batch visits all state partitions, so many small files share one.
+BATCH_BYTES = 1 << 30
+
 
 def file_stream_source(path: str) -> str:
     """A path the file stream source accepts for one landed file: the file's
@@ -59,7 +62,7 @@ def _test_stream(spark: SparkSession, data_dir: str, columns: list[str]) -> Data
     schema = film_schema([c for c in columns])
     return (
         stream_session(spark).readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(file_stream_source(f"{data_dir}/film_test.parquet"))
     )
 

@@ -1,3 +1,8 @@
+import os
+
+import pytest
+
+from reelframe.streaming import films
 from reelframe.streaming.films import run_to_table, stream_session
 
 
@@ -16,3 +21,14 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, tmp_path):
     deliver(2, 3)
     assert drain() == [1, 2, 3]
     assert drain() == [1, 2, 3]
+
+
+@pytest.mark.parametrize("job", [films.stream_score_films])
+def test_small_files_share_a_batch(spark, sf01, tmp_path, monkeypatch, job):
+    spark.read.parquet(f"{sf01}/film_train.parquet").write.parquet(f"{tmp_path}/film_train.parquet")
+    test = spark.read.parquet(f"{sf01}/film_test.parquet")
+    test.repartition(3).write.parquet(f"{tmp_path}/film_test.parquet")
+    monkeypatch.setattr(films, "new_work_path", lambda spark, name: f"{tmp_path}/{name}")
+    assert job(spark, str(tmp_path)).count() == test.select("id").distinct().count()
+    [base] = [p for p in os.listdir(tmp_path) if p.startswith("stream-")]
+    assert [c for c in os.listdir(tmp_path / base / "checkpoint" / "commits") if c.isdigit()] == ["0"]
