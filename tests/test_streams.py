@@ -23,7 +23,7 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, tmp_path):
     assert drain() == [1, 2, 3]
 
 
-@pytest.mark.parametrize("job", [films.stream_score_films])
+@pytest.mark.parametrize("job", [films.stream_score_films, films.stream_genre_features])
 def test_small_files_share_a_batch(spark, sf01, tmp_path, monkeypatch, job):
     spark.read.parquet(f"{sf01}/film_train.parquet").write.parquet(f"{tmp_path}/film_train.parquet")
     test = spark.read.parquet(f"{sf01}/film_test.parquet")
