@@ -10,6 +10,7 @@ from reelframe.operators.encode import fit_ranges, min_max_scale
 from reelframe.operators.network import NetworkSettings, predict_network, train_network
 from reelframe.operators.splits import holdout_flag
 from reelframe.plans.modeling import BASE_FEATURES, SEED, base_features
+from reelframe.sources.store import stored
 
 # Settings inside the network space: one hidden layer of 300 units.
 MLP_SETTINGS = NetworkSettings(hidden=(300,), dropout=0.1, learning_rate=1.8e-3, patience=6, seed=SEED)
@@ -22,6 +23,6 @@ def mlp_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     df = min_max_scale(df, BASE_FEATURES, fit_ranges(df, BASE_FEATURES))
     df = df.withColumn("holdout", holdout_flag(F.col("id"), 0.3, SEED)).withColumn(
         "part", F.when(seeded_uniform(F.col("id"), SEED, "valid") < 0.15, "valid").otherwise("fit"))
-    df = df.withColumn("x", F.array(*[F.col(c) for c in BASE_FEATURES])).select("id", "y", "x", "part", "holdout")
+    df = stored(df.withColumn("x", F.array(*[F.col(c) for c in BASE_FEATURES])).select("id", "y", "x", "part", "holdout"), "films-network")
     ws = train_network(df.where(F.col("holdout") == 0), "x", "y", "part", MLP_SETTINGS)
     return predict_network(df.where(F.col("holdout") == 1), ws, "x", ["id", "y"])
