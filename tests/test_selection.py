@@ -90,3 +90,17 @@ def test_importance_of_array_elements_is_the_loss_over_the_same_shuffles(spark):
     after = sum(error(by_id[m.id], [by_id[m.to].x[0], *by_id[m.id].x[1:]]) for m in moved) / 2
     assert found[0] == pytest.approx((after - before) / total)
     assert found[2] == pytest.approx(0.0)
+
+
+def test_importance_scores_only_rows_whose_value_changes(spark):
+    rows = spark.createDataFrame([(i, float(i % 5), [float(i == 3), 1.0]) for i in range(40)], "id long, label double, x array<double>").cache()
+    model, asked = LinearRegression(regParam=0.01).fit(assemble(rows)), []
+
+    class Watched:
+        def transform(self, df):
+            asked.append(df.count())
+            return model.transform(df)
+
+    found = {r.place: (r["mean"], r["std"]) for r in shuffled_importance(Watched(), rows, [0, 1], repeats=3, seed=5).collect()}
+    assert found.keys() == {0, 1} and found[1] == (0.0, 0.0)
+    assert sum(asked) <= len(rows.collect()) + 2 * 3
