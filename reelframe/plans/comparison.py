@@ -15,7 +15,7 @@ from reelframe.operators.trees import leafwise_booster, regularized_booster
 from reelframe.plans.boosting import LEAFWISE_SETTINGS, REGULARIZED_SETTINGS, assembled
 from reelframe.plans.jobs import assemble
 from reelframe.plans.modeling import BASE_FEATURES, SEED, base_features
-from reelframe.plans.recipes import PRESETS, film_feature_table
+from reelframe.plans.recipes import PRESETS, film_feature_table, read_films
 
 #: One learner for all recipes. It uses every row and feature, so that only the recipes differ.
 COMPARED = dict(REGULARIZED_SETTINGS, subsample=1.0, colsample_bytree=1.0, n_estimators=20)
@@ -24,9 +24,9 @@ COMPARED = dict(REGULARIZED_SETTINGS, subsample=1.0, colsample_bytree=1.0, n_est
 def compare_feature_recipes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Holdout and cross-validated error of the same booster on each feature recipe, best first by the latter."""
     booster = regularized_booster(COMPARED, SEED)
-    rows = []
+    rows, read = [], read_films(spark, data_dir)
     for recipe in PRESETS:
-        table, state = film_feature_table(spark, data_dir, recipe)
+        table, state = film_feature_table(spark, data_dir, recipe, read)
         data = assemble(table.where("split = 'train'")).select(
             "id", "label", "features", holdout_flag(F.col("id"), 0.3, SEED).alias("holdout"),
             fold_of(F.col("id"), k, SEED).alias("fold")).cache()

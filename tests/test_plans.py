@@ -15,3 +15,11 @@ def test_feature_jobs_stay_on_the_jvm(spark, sf01):
 def test_scans_read_only_needed_columns(spark, sf01):
     plan = _plan(cleaning.film_text_lengths(spark, sf01))
     assert "crew" not in plan and "cast" not in plan.replace("Cast", "")
+
+
+def test_recipes_share_one_reading_of_the_lists(spark, odd, monkeypatch):
+    alone = {p: recipes.film_feature_table(spark, odd, p)[0].orderBy("id", "split").collect() for p in ("log", "basic")}
+    read = recipes.read_films(spark, odd)
+    monkeypatch.setattr(recipes, "parse_records", None)
+    for preset, rows in alone.items():
+        assert recipes.film_feature_table(spark, odd, preset, read)[0].orderBy("id", "split").collect() == rows
