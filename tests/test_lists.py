@@ -3,7 +3,7 @@ import ast
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from reelframe.functions.lists import LIST_FIELDS, list_size, parse_records, record_tokens
+from reelframe.functions.lists import LIST_FIELDS, list_size, parse_records, plain_records, record_tokens
 from reelframe.operators.lists import indicators_long, list_tokens_long, top_k_vocabulary, vocabulary
 from reelframe.plans import lists
 
@@ -131,3 +131,17 @@ def test_indicators_of_a_large_vocabulary(spark):
 def test_top_k_keeps_few_rows_per_task(spark, sf01):
     plan = lists.film_top_k_vocabulary(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_plain_cells_are_read_like_all_others(spark, odd):
+    # Made-up cells; the last ones are not plain and are left to the full parser.
+    cells = ["[]", "[{'id': 1, 'name': 'a'}, {'name': \"O'Neil, {'name': 'b'}\", 'p': None}]", "[{'id': -1.5}, {'name': None}, {'name': 'a\\'b\\xa0'}]",
+             None, "", "[", "[{'name': 'a'}, ]", "[{'name': 'a'}] x", "[{'name': 'a'}]\n", "[{'name': 7}]", "[{'name': 'a', 'name': 'b'}]", "[{'name': '\\U0001f600'}]", "[{}]"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, t string")
+    got = df.select("t", plain_records(F.col("t"), "name").alias("plain"), parse_records(F.col("t"), ["name"]).alias("full")).orderBy("i").collect()
+    assert [r.plain == r.full for r in got[:3]] == [True] * 3 and all(r.plain is None for r in got[3:])
+    for table in ("film_train", "film_test"):
+        films = spark.read.parquet(f"{odd}/{table}.parquet")
+        for c, f in LIST_FIELDS.items():
+            both = films.select(plain_records(F.col(c), f).alias("plain"), parse_records(F.col(c), [f]).alias("full")).where("plain is not null")
+            assert both.where("not (plain <=> full)").count() == 0 < both.count(), (table, c)
