@@ -10,7 +10,7 @@ from reelframe.operators.encode import gapless_index
 from reelframe.operators.search import run_search
 from reelframe.operators.splits import dealt_folds
 from reelframe.plans.jobs import assemble
-from reelframe.plans.selection import linear_importance, row_shuffles, shuffled_importance
+from reelframe.plans.selection import linear_importance, row_shuffles, shuffled_importance, sparse_features
 from reelframe.session import new_work_path
 from reelframe.sources.store import best_trials
 
@@ -104,3 +104,9 @@ def test_importance_scores_only_rows_whose_value_changes(spark):
     found = {r.place: (r["mean"], r["std"]) for r in shuffled_importance(Watched(), rows, [0, 1], repeats=3, seed=5).collect()}
     assert found.keys() == {0, 1} and found[1] == (0.0, 0.0)
     assert sum(asked) <= len(rows.collect()) + 2 * 3
+
+
+def test_sparse_features_keep_every_value(spark):
+    df = spark.createDataFrame([(1, [0.0, 0.5, 0.0, -1.0]), (2, [0.0] * 4)], "id int, x array<double>")
+    got = [r.v for r in df.select("id", sparse_features(F.col("x")).alias("v")).orderBy("id").collect()]
+    assert [(v.size, v.indices.tolist(), v.values.tolist()) for v in got] == [(4, [1, 3], [0.5, -1.0]), (4, [], [])]
